@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import approx, athletes, cleaning, medals, participation, physique, programme, quality, revisions
+from podium.plans import (
+    approx,
+    athletes,
+    cleaning,
+    imputation,
+    medals,
+    participation,
+    physique,
+    programme,
+    quality,
+    revisions,
+)
 from podium.sources import result_files
 from podium.sources.tables import read_committees, read_entries, read_medal_revisions, read_result_lines
 from podium.workspace import work_dir
@@ -324,3 +335,8 @@ def approx_athletes_by_country(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_age_quantiles_by_sport(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_age_quantiles_by_sport(_entries(spark, base))
+
+
+# Model-based imputation
+def learned_physique_fill(spark: SparkSession, base: str) -> DataFrame:
+    return imputation.learned_physique_fill(_entries(spark, base))

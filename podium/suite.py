@@ -1,0 +1,110 @@
+"""The 23 numbered reports, runnable from the command line.
+
+Usage::
+
+    spark-submit podium/suite.py --tables DIR [--reports 1,5,13] [--output OUT]
+    python -m podium.suite --tables DIR --reports 13 --show
+
+``--tables`` is a folder holding ``entries.parquet``; ``--clean-csv`` reads a clean ';' table
+written by the cleaning job instead. Each selected report is written as Parquet to
+``OUT/<number>_<name>`` (replacing earlier output) or printed with ``--show``. A report
+with several parts (such as highest and lowest) comes back as one table with a column
+telling the parts apart; reports 10, 17, 18, 20 and 21 have several tables.
+"""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from podium.plans import athletes, medals, participation, physique, programme
+from podium.sources.csv import read_clean_csv
+from podium.sources.tables import read_entries
+
+Report = Callable[[DataFrame], DataFrame]
+
+# The numbered reports: number -> list of (table name, report function).
+REPORTS: dict[int, list[tuple[str, Report]]] = {
+    1: [("medal_table", medals.medal_table)],
+    2: [("season_leaders", medals.season_leaders)],
+    3: [("medals_by_year", medals.medals_by_year)],
+    4: [("medal_extremes", medals.medal_extremes)],
+    5: [("sex_ratio_by_year", participation.sex_ratio_by_year)],
+    6: [("sex_ratio_by_country", participation.sex_ratio_by_country)],
+    7: [("representation_extremes", participation.representation_extremes)],
+    8: [("representation_by_season", participation.representation_by_season)],
+    9: [("representation_top", participation.representation_top)],
+    10: [("peak_years", participation.peak_years), ("participation_trend", participation.participation_trend)],
+    11: [("physique_extremes", physique.physique_extremes)],
+    12: [("top_medalists", medals.top_medalists)],
+    13: [("top_gold", medals.top_gold)],
+    14: [("longest_careers", athletes.longest_careers)],
+    15: [("age_extremes", athletes.age_extremes)],
+    16: [("most_sports", athletes.most_sports)],
+    17: [("tall_swimmers", physique.tall_swimmers), ("tall_swimmers_share", physique.tall_swimmers_share)],
+    18: [("heavy_lifters", physique.heavy_lifters), ("heavy_lifters_share", physique.heavy_lifters_share)],
+    19: [("top_hosts", athletes.top_hosts)],
+    20: [("year_span", athletes.year_span), ("physique_by_decade", physique.physique_by_decade)],
+    21: [
+        ("sport_years", medals.sport_years),
+        ("sport_leaders", medals.sport_leaders),
+        ("sport_year_medals", medals.sport_year_medals),
+    ],
+    22: [("summer_diversity", programme.summer_diversity)],
+    23: [("winter_diversity", programme.winter_diversity)],
+}
+
+
+def report_tables(entries: DataFrame, numbers: list[int] | None = None) -> list[tuple[int, str, DataFrame]]:
+    """The tables of the chosen numbered reports (all when ``numbers`` is empty), as lazy DataFrames."""
+    chosen = numbers or sorted(REPORTS)
+    return [(n, name, fn(entries)) for n in chosen for name, fn in REPORTS[n]]
+
+
+def all_reports(entries: DataFrame, numbers: list[int] | None = None) -> DataFrame:
+    """Every chosen report's rows in one table: ``report, table, row`` with the row as JSON text."""
+    parts = [
+        df.select(F.lit(n).alias("report"), F.lit(name).alias("table"), F.to_json(F.struct(*df.columns)).alias("row"))
+        for n, name, df in report_tables(entries, numbers)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_report_suite(spark: SparkSession, base: str) -> DataFrame:
+    """All 23 reports over the entry table in ``base``, as one table of JSON rows."""
+    return all_reports(read_entries(spark, base))
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="podium.suite", description="Run the numbered competition reports.")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding entries.parquet")
+    source.add_argument("--clean-csv", help="clean ';' table written by the cleaning job")
+    parser.add_argument("--reports", default="", help="comma-separated report numbers, 1-23; default all")
+    parser.add_argument("--output", help="folder to write each report table to, as Parquet")
+    parser.add_argument("--show", action="store_true", help="print the report tables")
+    args = parser.parse_args(argv)
+
+    numbers = [int(x) for x in args.reports.split(",") if x.strip()]
+    unknown = [n for n in numbers if n not in REPORTS]
+    if unknown:
+        parser.error(f"unknown report numbers: {unknown}; choose from 1-23")
+
+    spark = SparkSession.builder.appName("podium-reports").getOrCreate()
+    entries = read_clean_csv(spark, args.clean_csv) if args.clean_csv else read_entries(spark, args.tables)
+    for n, name, df in report_tables(entries, numbers):
+        if args.output:
+            df.write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/{n:02d}_{name}")
+        if args.show or not args.output:
+            print(f"Report {n}: {name}")
+            df.show(n=1000, truncate=False)
+
+
+if __name__ == "__main__":
+    main()
