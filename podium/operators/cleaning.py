@@ -114,9 +114,14 @@ def hierarchical_fill_values(
             F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__m"),
         ]
     summary = df.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(*aggs)
-    for c in cols:
-        summary = summary.withColumn(f"{c}__fill", F.lit(None).cast("double"))
-        for step, level in enumerate(levels):
+    # Levels are nested groups; partitioning the summary once by the keys all but the last
+    # level share lets those windows run without another shuffle.
+    shared = [k for k in keys if all(k in level for level in levels[:-1])]
+    if shared:
+        summary = summary.repartition(*[F.col(f"__k_{k}") for k in shared])
+    summary = summary.withColumns({f"{c}__fill": F.lit(None).cast("double") for c in cols})
+    for step, level in enumerate(levels):
+        for c in cols:
             summary = _level_fill(summary, c, level, step)
     return summary
 

@@ -22,19 +22,19 @@ from pyspark.sql import functions as F
 CATEGORIES = ["sex", "sport", "noc"]
 
 
-def _features(prefix: str) -> list:
+def _feature_stages() -> list:
     indexers = [
-        StringIndexer(inputCol=f"_f_{c}", outputCol=f"{prefix}_{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+        StringIndexer(inputCol=f"_f_{c}", outputCol=f"_f_{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORIES
     ]
     encoder = OneHotEncoder(
-        inputCols=[f"{prefix}_{c}_idx" for c in CATEGORIES],
-        outputCols=[f"{prefix}_{c}_vec" for c in CATEGORIES],
+        inputCols=[f"_f_{c}_idx" for c in CATEGORIES],
+        outputCols=[f"_f_{c}_vec" for c in CATEGORIES],
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=[f"{prefix}_{c}_vec" for c in CATEGORIES] + ["_year", "_year2"],
-        outputCol=f"{prefix}_features",
+        inputCols=[f"_f_{c}_vec" for c in CATEGORIES] + ["_year", "_year2"],
+        outputCol="_features",
     )
     return [*indexers, encoder, assembler]
 
@@ -45,32 +45,46 @@ def _with_inputs(df: DataFrame) -> DataFrame:
     return df.withColumns({**inputs, "_year": centred, "_year2": centred * centred})
 
 
-def fit_physique_model(entries: DataFrame, measure: str, reg_param: float = 0.01) -> PipelineModel:
+def _drop_inputs(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_f_")], "_year", "_year2", "_features")
+
+
+def fit_features(entries: DataFrame) -> PipelineModel:
+    """Fit the category encoders (sex, sport, committee) and the feature assembler on ``entries``."""
+    return Pipeline(stages=_feature_stages()).fit(_with_inputs(entries.where(F.col("year").isNotNull())))
+
+
+def fit_physique_model(
+    entries: DataFrame, measure: str, reg_param: float = 0.01, features: PipelineModel | None = None
+) -> PipelineModel:
     """Train the model predicting ``measure`` from sex, sport, committee and year on rows where it is known."""
-    train = _with_inputs(entries.where(F.col(measure).isNotNull() & F.col("year").isNotNull()))
+    features = features or fit_features(entries)
+    train = features.transform(_with_inputs(entries.where(F.col(measure).isNotNull() & F.col("year").isNotNull())))
     regression = LinearRegression(
-        featuresCol=f"{measure}_features",
+        featuresCol="_features",
         labelCol=measure,
         predictionCol=f"{measure}_predicted",
         regParam=reg_param,
         solver="normal",
-    )
-    return Pipeline(stages=[*_features(measure), regression]).fit(train)
+    ).fit(train)
+    return PipelineModel(stages=[features, regression])
 
 
 def predict_physique(model: PipelineModel, entries: DataFrame, measure: str) -> DataFrame:
     """``entries`` with a ``<measure>_predicted`` column from ``model``."""
-    scored = model.transform(_with_inputs(entries))
-    extra = [c for c in scored.columns if c.startswith(f"{measure}_") and c != f"{measure}_predicted"]
-    return scored.drop(*extra, "_year", "_year2", *[f"_f_{c}" for c in CATEGORIES])
+    return _drop_inputs(model.transform(_with_inputs(entries)))
 
 
 def learned_physique_fill(entries: DataFrame, measures: Sequence[str] = ("height", "weight")) -> DataFrame:
-    """Entries with missing ``measures`` filled by the trained models' predictions, rounded to one decimal."""
-    columns = entries.columns
-    out = entries
-    for m in measures:
-        model = fit_physique_model(entries, m)
-        scored = predict_physique(model, out, m)
-        out = scored.withColumn(m, F.coalesce(F.col(m), F.round(F.col(f"{m}_predicted"), 1))).drop(f"{m}_predicted")
-    return out.select(*columns)
+    """Entries with missing ``measures`` filled by the trained models' predictions, rounded to one decimal.
+
+    The encoders are fitted once for all measures; each measure then takes one pass to
+    train its regression.
+    """
+    features = fit_features(entries)
+    models = {m: fit_physique_model(entries, m, features=features).stages[-1] for m in measures}
+    scored = features.transform(_with_inputs(entries))
+    for m, model in models.items():
+        scored = model.transform(scored)
+    filled = {m: F.coalesce(F.col(m), F.round(F.col(f"{m}_predicted"), 1)) for m in measures}
+    return scored.withColumns(filled).select(*entries.columns)
