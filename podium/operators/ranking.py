@@ -53,3 +53,12 @@ def top_k_per_group(
     """At most k rows per group, ranked by ``measure`` with ties to the smaller ``tie_keys``."""
     w = Window.partitionBy(*group_keys).orderBy(*_order(measure, descending, tie_keys))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+
+def sort_small(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort a result that is small by construction (k rows, or one row per year) in one task.
+
+    A global ``orderBy`` would first run a sampling job to range-partition the rows; for a
+    result bounded by k or by the number of years a single sorted partition is cheaper.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import count_medal, list_size, sorted_distinct
-from podium.operators.ranking import top_k
+from podium.operators.ranking import sort_small, top_k
 from podium.schema import ENTRY_COLUMNS
 
 
@@ -32,7 +32,7 @@ def longest_careers(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k names appearing in the most distinct years, with those years. Namesakes merge."""
     winners = _top_by_distinct(entries, "name", "year", k)
     out = _lists_for(entries.select("name", "year"), winners, "name", "year", "years", "total_years")
-    return out.orderBy(F.col("total_years").desc(), "name")
+    return sort_small(out, F.col("total_years").desc(), "name")
 
 
 LONGEST_CAREERS_SQL = """
@@ -50,9 +50,8 @@ def _chosen_ids_by_name(entries: DataFrame, value: str, k: int, list_name: str,
 
 def longest_careers_by_id(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k athlete ids with most distinct years, reported by name; chosen namesakes merge."""
-    return _chosen_ids_by_name(entries, "year", k, "years", "total_years").orderBy(
-        F.col("total_years").desc(), "name"
-    )
+    out = _chosen_ids_by_name(entries, "year", k, "years", "total_years")
+    return sort_small(out, F.col("total_years").desc(), "name")
 
 
 LONGEST_CAREERS_BY_ID_SQL = """
@@ -68,9 +67,8 @@ GROUP BY name
 
 def most_sports(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k athlete ids with most distinct sports, reported by name; chosen namesakes merge."""
-    return _chosen_ids_by_name(entries, "sport", k, "sports", "total_sports").orderBy(
-        F.col("total_sports").desc(), "name"
-    )
+    out = _chosen_ids_by_name(entries, "sport", k, "sports", "total_sports")
+    return sort_small(out, F.col("total_sports").desc(), "name")
 
 
 MOST_SPORTS_SQL = """
@@ -88,7 +86,7 @@ def most_sports_by_name(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k names with most distinct sports, with the sports. Namesakes merge."""
     winners = _top_by_distinct(entries, "name", "sport", k)
     out = _lists_for(entries.select("name", "sport"), winners, "name", "sport", "sports", "total_sports")
-    return out.orderBy(F.col("total_sports").desc(), "name")
+    return sort_small(out, F.col("total_sports").desc(), "name")
 
 
 MOST_SPORTS_BY_NAME_SQL = """
@@ -236,7 +234,7 @@ def top_hosts(entries: DataFrame, k: int = 5) -> DataFrame:
     """The k cities that hosted in the most distinct years, with those years."""
     winners = _top_by_distinct(entries, "city", "year", k)
     out = _lists_for(entries.select("city", "year"), winners, "city", "year", "years", "times_hosted")
-    return out.orderBy(F.col("times_hosted").desc(), "city")
+    return sort_small(out, F.col("times_hosted").desc(), "city")
 
 
 TOP_HOSTS_SQL = """

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import clean_country, count_medal, is_medal
-from podium.operators.ranking import extremes, top_k, top_k_per_group
+from podium.operators.ranking import extremes, sort_small, top_k, top_k_per_group
 
 # SQL fragments used by the equivalent SQL statements below.
 _COUNTRY_SQL = "CASE WHEN country IS NULL OR country IN ('NA', 'NaN') THEN 'Singapore' ELSE country END"
@@ -95,7 +95,7 @@ FROM entries WHERE {_MEDAL_ROW_SQL} GROUP BY 1, 2
 def medals_by_year_ranked(entries: DataFrame) -> DataFrame:
     """Medal rows per year with both seasons pooled, most first."""
     counts = entries.where(is_medal("medal")).groupBy("year").agg(F.count(F.lit(1)).alias("medals"))
-    return counts.orderBy(F.col("medals").desc(), F.col("year"))
+    return sort_small(counts, F.col("medals").desc(), F.col("year"))
 
 
 MEDALS_BY_YEAR_RANKED_SQL = f"""
@@ -170,7 +170,8 @@ GROUP BY name ORDER BY gold DESC, name LIMIT 10
 
 def sport_years(entries: DataFrame, sport: str = "Art Competitions") -> DataFrame:
     """Years in which ``sport`` awarded at least one medal."""
-    return entries.where((F.col("sport") == sport) & is_medal("medal")).select("year").distinct().orderBy("year")
+    years = entries.where((F.col("sport") == sport) & is_medal("medal")).select("year").distinct()
+    return sort_small(years, "year")
 
 
 SPORT_YEARS_SQL = f"""

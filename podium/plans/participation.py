@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import clean_country, is_medal, percentage, ratio
-from podium.operators.ranking import extremes, top_k, top_k_per_group
+from podium.operators.ranking import extremes, sort_small, top_k, top_k_per_group
 from podium.plans.medals import _COUNTRY_SQL, _MEDAL_ROW_SQL
 
 
@@ -165,7 +165,7 @@ FROM entries GROUP BY season, year
 def peak_years(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k years with most distinct athletes in each season, ties to the earlier year."""
     trend = participation_trend(entries)
-    return top_k_per_group(trend, ["season"], "athletes", k, ["year"]).orderBy("season", "year")
+    return sort_small(top_k_per_group(trend, ["season"], "athletes", k, ["year"]), "season", "year")
 
 
 PEAK_YEARS_SQL = """
@@ -182,7 +182,7 @@ def peak_debut_years(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k years in which most athletes made their first appearance, seasons pooled."""
     debuts = entries.groupBy("athlete_id").agg(F.min("year").alias("year"))
     counts = debuts.groupBy("year").agg(F.count(F.lit(1)).alias("athletes"))
-    return top_k(counts, "athletes", k, ["year"]).orderBy("year")
+    return sort_small(top_k(counts, "athletes", k, ["year"]), "year")
 
 
 PEAK_DEBUT_YEARS_SQL = """
@@ -308,24 +308,28 @@ ORDER BY representation DESC, country LIMIT 10
 
 
 def country_year_summary(entries: DataFrame) -> DataFrame:
-    """Per country and Games: entry rows, distinct athletes, medal rows and women's share of rows."""
+    """Per country and Games: entry rows, distinct athletes, medal rows and women's share of rows.
+
+    Counted per (country, Games, athlete) first, so distinct athletes need no separate
+    distinct pass; year and season come from a per-Games label table, hash-aggregated
+    (the season is the smallest of the collected set, a one-element set in practice).
+    """
     df = entries.withColumn("country", clean_country("country"))
     per_athlete = df.groupBy("country", "games", "athlete_id").agg(
-        F.min("year").alias("year"),
-        F.min("season").alias("season"),
         F.count(F.lit(1)).alias("entries"),
         F.count_if(is_medal("medal")).cast("bigint").alias("medals"),
         F.count_if(F.coalesce(F.col("sex") == "F", F.lit(False))).cast("bigint").alias("women"),
     )
     summary = per_athlete.groupBy("country", "games").agg(
-        F.min("year").alias("year"),
-        F.min("season").alias("season"),
         F.sum("entries").cast("bigint").alias("entries"),
         F.count(F.lit(1)).alias("athletes"),
         F.sum("medals").cast("bigint").alias("medals"),
         F.sum("women").cast("bigint").alias("women"),
     )
-    return summary.select(
+    labels = entries.groupBy("games").agg(
+        F.min("year").alias("year"), F.array_min(F.collect_set("season")).alias("season")
+    )
+    return summary.join(labels, "games").select(
         "country",
         "games",
         "year",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import clean_country, is_medal, percentage, round_half_up
-from podium.operators.ranking import top_k
+from podium.operators.ranking import sort_small, top_k
 from podium.schema import FIRST_YEAR, LAST_YEAR
 
 
@@ -131,12 +131,13 @@ def physique_by_decade(entries: DataFrame, start: int = FIRST_YEAR, end: int = L
     firsts = _first_row_per_athlete(with_global_mean_fill(entries))
     binned = _binned(firsts, start, end, width)
     means = binned.groupBy("bin_start").agg(F.avg("height").alias("h"), F.avg("weight").alias("w"))
-    return means.select(
+    out = means.select(
         "bin_start",
         (F.col("bin_start") + F.lit(width)).cast("int").alias("bin_end"),
         round_half_up(F.col("h")).alias("mean_height"),
         round_half_up(F.col("w")).alias("mean_weight"),
-    ).orderBy("bin_start")
+    )
+    return sort_small(out, "bin_start")
 
 
 _FIRSTS_SQL = f"""
@@ -167,12 +168,13 @@ def physique_by_decade_truncated(
     )
     binned = _binned(per_name.select("name", "r.*"), start, end, width)
     means = binned.groupBy("bin_start").agg(F.avg("height").alias("h"), F.avg("weight").alias("w"))
-    return means.select(
+    out = means.select(
         "bin_start",
         (F.col("bin_start") + F.lit(width)).cast("int").alias("bin_end"),
         F.col("h").cast("long").cast("double").alias("mean_height"),
         F.col("w").cast("long").cast("double").alias("mean_weight"),
-    ).orderBy("bin_start")
+    )
+    return sort_small(out, "bin_start")
 
 
 PHYSIQUE_BY_DECADE_TRUNCATED_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import clean_country, is_medal, sorted_distinct
+from podium.operators.ranking import sort_small
 
 
 def diversity(entries: DataFrame, season: str) -> DataFrame:
@@ -14,12 +15,12 @@ def diversity(entries: DataFrame, season: str) -> DataFrame:
     Both distinct counts share one scan: Spark expands each row once per distinct column
     and aggregates the copies in two partial stages.
     """
-    return (
+    counts = (
         entries.where(F.col("season") == season)
         .groupBy("year")
         .agg(F.count_distinct("sport").alias("sports"), F.count_distinct("event").alias("events"))
-        .orderBy("year")
     )
+    return sort_small(counts, "year")
 
 
 def summer_diversity(entries: DataFrame) -> DataFrame:
@@ -40,19 +41,37 @@ FROM entries WHERE season = 'Summer' GROUP BY year
 WINTER_DIVERSITY_SQL = SUMMER_DIVERSITY_SQL.replace("'Summer'", "'Winter'")
 
 
-def edition_summary(entries: DataFrame) -> DataFrame:
-    """One row per Games: host cities, athletes, countries, sports, events and medal rows."""
-    df = entries.withColumn("country", clean_country("country"))
-    return df.groupBy("games").agg(
+def games_labels(entries: DataFrame) -> DataFrame:
+    """One row per Games label: its year, season and ascending list of host cities.
+
+    Only set-collecting and numeric aggregates are used, so Spark hash-aggregates the rows
+    (map-side first) instead of sorting them.
+    """
+    return entries.groupBy("games").agg(
         F.min("year").alias("year"),
-        F.min("season").alias("season"),
+        F.array_min(F.collect_set("season")).alias("season"),
         sorted_distinct("city").alias("cities"),
+    )
+
+
+def edition_summary(entries: DataFrame) -> DataFrame:
+    """One row per Games: host cities, athletes, countries, sports, events and medal rows.
+
+    The four distinct counts share one scan (Spark expands each row once per distinct
+    column and hash-aggregates the copies); the labels come from ``games_labels`` and join
+    back on the Games key, one row on each side.
+    """
+    df = entries.withColumn("country", clean_country("country"))
+    counts = df.groupBy("games").agg(
         F.count_distinct("athlete_id").alias("athletes"),
         F.count_distinct("country").alias("countries"),
         F.count_distinct("sport").alias("sports"),
         F.count_distinct("event").alias("events"),
         F.count_if(is_medal("medal")).cast("bigint").alias("medals"),
-    ).select("games", "year", "season", "cities", "athletes", "countries", "sports", "events", "medals")
+    )
+    return counts.join(games_labels(entries), "games").select(
+        "games", "year", "season", "cities", "athletes", "countries", "sports", "events", "medals"
+    )
 
 
 EDITION_SUMMARY_SQL = """
