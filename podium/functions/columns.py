@@ -58,3 +58,12 @@ def sorted_distinct(col: str | Column) -> Column:
 def list_size(col: Column) -> Column:
     """Length of an array column as bigint."""
     return F.size(col).cast("bigint")
+
+
+def format_list(values: Column, unit: str = "", sep: str = ", ") -> Column:
+    """An array as text: each value cast to string with ``unit`` appended, joined by ``sep``.
+
+    For example years [1896, 1900] give '1896, 1900' and heights [180.0] with unit 'cm'
+    give '180.0cm'. Stays inside Spark's expression engine (``transform`` and ``array_join``).
+    """
+    return F.array_join(F.transform(values, lambda x: F.concat(x.cast("string"), F.lit(unit))), sep)

@@ -62,3 +62,13 @@ def sort_small(df: DataFrame, *order: str | Column) -> DataFrame:
     result bounded by k or by the number of years a single sorted partition is cheaper.
     """
     return df.coalesce(1).sortWithinPartitions(*order)
+
+
+def numbered(df: DataFrame, *order: str | Column, position: str = "position") -> DataFrame:
+    """A small ranked result (such as a top-k) with its leaderboard position from 1 in front.
+
+    Meant for results bounded by k: the numbering window has no partition key, so all rows
+    meet in one task.
+    """
+    w = Window.orderBy(*order)
+    return df.select(F.row_number().over(w).alias(position), *df.columns)

@@ -28,8 +28,14 @@ def _top_by_distinct(entries: DataFrame, key: str, value: str, k: int) -> DataFr
     return top_k(counts, "n", k, [key])
 
 
-def longest_careers(entries: DataFrame, k: int = 10) -> DataFrame:
-    """The k names appearing in the most distinct years, with those years. Namesakes merge."""
+def longest_careers(entries: DataFrame, k: int = 10, rank_by: str = "name") -> DataFrame:
+    """The k names appearing in the most distinct years, with those years. Namesakes merge.
+
+    ``rank_by="athlete_id"`` ranks athlete ids instead and reports them by name
+    (``longest_careers_by_id``).
+    """
+    if rank_by == "athlete_id":
+        return longest_careers_by_id(entries, k)
     winners = _top_by_distinct(entries, "name", "year", k)
     out = _lists_for(entries.select("name", "year"), winners, "name", "year", "years", "total_years")
     return sort_small(out, F.col("total_years").desc(), "name")
@@ -65,8 +71,13 @@ GROUP BY name
 """
 
 
-def most_sports(entries: DataFrame, k: int = 10) -> DataFrame:
-    """The k athlete ids with most distinct sports, reported by name; chosen namesakes merge."""
+def most_sports(entries: DataFrame, k: int = 10, rank_by: str = "athlete_id") -> DataFrame:
+    """The k athlete ids with most distinct sports, reported by name; chosen namesakes merge.
+
+    ``rank_by="name"`` ranks names instead (``most_sports_by_name``).
+    """
+    if rank_by == "name":
+        return most_sports_by_name(entries, k)
     out = _chosen_ids_by_name(entries, "sport", k, "sports", "total_sports")
     return sort_small(out, F.col("total_sports").desc(), "name")
 

@@ -61,11 +61,16 @@ FROM (SELECT season, year,
 SEX_RATIO_BY_YEAR_BOTH_SQL = SEX_RATIO_BY_YEAR_SQL + "WHERE males > 0 AND females > 0\n"
 
 
-def sex_ratio_by_country(entries: DataFrame, k: int = 20, by: str = "country") -> DataFrame:
-    """Men and women entry rows for the k countries (or committee codes) with most entry rows."""
+def sex_ratio_by_country(entries: DataFrame, k: int = 20, by: str = "country", require_both: bool = False) -> DataFrame:
+    """Men and women entry rows for the k countries (or committee codes) with most entry rows.
+
+    ``require_both`` then keeps only those of the k with both men and women.
+    """
     df = entries.withColumn("country", clean_country("country")) if by == "country" else entries
     counts = _sex_counts(df, by)
     leaders = top_k(counts, "rows", k, [by])
+    if require_both:
+        leaders = leaders.where((F.col("males") > 0) & (F.col("females") > 0))
     return _with_ratios(leaders).select(by, "males", "females", "female_pct", "female_to_male")
 
 
