@@ -297,6 +297,10 @@ def clean_entries_hierarchical(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_entries_hierarchical(_entries(spark, base))
 
 
+def cleaning_profile(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.cleaning_profile(_entries(spark, base))
+
+
 def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write the clean table as ';' text into a fresh folder of the session's work area and read it back."""
     return cleaning.export_clean_csv(spark, _entries(spark, base), work_dir(spark, "clean_csv"))
@@ -324,6 +328,10 @@ def result_line_errors(spark: SparkSession, base: str) -> DataFrame:
     return result_files.result_line_errors(read_result_lines(spark, base))
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    return result_files.quarantine_summary(read_result_lines(spark, base))
+
+
 # Approximate reports
 def approx_participation_trend(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_participation_trend(_entries(spark, base))

@@ -60,6 +60,16 @@ def export_clean_csv(spark: SparkSession, entries: DataFrame, output_path: str)
     return read_clean_csv(spark, output_path)
 
 
+def cleaning_profile(entries: DataFrame, strategy: str = "global") -> DataFrame:
+    """Missing-value percentage of every column before and after cleaning, side by side.
+
+    Both profiles are one-pass aggregations; the result has one row per column.
+    """
+    before = null_profile(entries).withColumnRenamed("null_pct", "before_pct")
+    after = null_profile(clean(entries, strategy)).withColumnRenamed("null_pct", "after_pct")
+    return before.join(after, "column_name").select("column_name", "before_pct", "after_pct")
+
+
 def _select_sql(replacements: dict[str, str]) -> str:
     return ", ".join(f"{replacements.get(c, c)} AS {c}" for c in ENTRY_COLUMNS)
 
@@ -116,12 +126,27 @@ SELECT {_select_sql({
 FROM h
 """
 
+_AFTER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(100 AS DOUBLE) * count_if({c} IS NULL) / count(*) AS null_pct FROM c"
+    for c in ENTRY_COLUMNS
+)
+
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(100 AS DOUBLE) * count_if(coalesce({c} IS NULL, false)) / count(*) AS null_pct FROM entries"
     for c in ENTRY_COLUMNS
 )
 
+CLEANING_PROFILE_SQL = f"""
+WITH c AS ({CLEAN_ENTRIES_SQL}),
+b AS ({NULL_PROFILE_SQL}),
+a AS ({_AFTER_PROFILE_SQL})
+SELECT b.column_name, b.null_pct AS before_pct, a.null_pct AS after_pct
+FROM b JOIN a ON a.column_name = b.column_name
+"""
+
 __all__ = [
+    "CLEANING_PROFILE_SQL",
+    "cleaning_profile",
     "CLEAN_ENTRIES_HIERARCHICAL_SQL",
     "CLEAN_ENTRIES_SQL",
     "CleaningRun",

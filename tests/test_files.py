@@ -122,3 +122,13 @@ def test_append_to_entries_does_not_append_a_file_twice(spark, sf0001):
     append_to_entries(spark, lines, table, ledger)
     assert spark.read.parquet(table).count() == first == ingest_result_files(lines).count()
     assert spark.read.parquet(ledger).where(F.col("rows") > 0).count() > 0
+
+
+def test_quarantine_summary_counts_every_error(spark, sf001):
+    from podium.sources.result_files import quarantine_summary
+
+    lines = read_result_lines(spark, sf001)
+    summary = quarantine_summary(lines)
+    total = summary.agg(F.sum("lines")).first()[0]
+    assert total == result_line_errors(lines).count()
+    assert summary.where(F.col("reason").isNull()).count() == 0
