@@ -1,8 +1,8 @@
 """Cleaning jobs: from the raw entry table to the clean table the reports read.
 
 The jobs chain the operators of ``podium.operators.cleaning``; ``run_cleaning`` also
-profiles missing values before and after and writes the clean table, replacing earlier
-output.
+profiles missing values before and after and writes the clean table as a new version that
+replaces earlier output for readers.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from podium.operators.cleaning import (
 )
 from podium.schema import ENTRIES_SCHEMA, ENTRY_COLUMNS, MEASURES
 from podium.sources.csv import read_clean_csv, write_clean_csv
+from podium.sources.versioned import write_version
 
 _STRING_COLUMNS = [f.name for f in ENTRIES_SCHEMA.fields if f.dataType.typeName() == "string"]
 
@@ -44,14 +45,16 @@ class CleaningRun:
 
 
 def run_cleaning(spark: SparkSession, entries: DataFrame, output_path: str, strategy: str = "global") -> CleaningRun:
-    """Clean ``entries``, write the clean table as Parquet to ``output_path`` (replacing earlier output).
+    """Clean ``entries`` and write the clean table as Parquet, as a new version under ``output_path``.
 
-    Returns the missing-value profiles of the raw input and of the written table.
+    A rerun adds a newer version that replaces the earlier one for readers
+    (``podium.sources.versioned.current_version``); nothing is deleted. Returns the
+    missing-value profiles of the raw input and of the written table, and the folder written.
     """
     cleaned = clean(entries, strategy)
-    cleaned.write.mode("overwrite").parquet(output_path)
-    written = spark.read.schema(ENTRIES_SCHEMA).parquet(output_path)
-    return CleaningRun(before=null_profile(entries), after=null_profile(written), output_path=output_path)
+    folder = write_version(spark, output_path, lambda f: cleaned.write.mode("errorifexists").parquet(f))
+    written = spark.read.schema(ENTRIES_SCHEMA).parquet(folder)
+    return CleaningRun(before=null_profile(entries), after=null_profile(written), output_path=folder)
 
 
 def export_clean_csv(spark: SparkSession, entries: DataFrame, output_path: str) -> DataFrame:

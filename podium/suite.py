@@ -7,7 +7,8 @@ Usage::
 
 ``--tables`` is a folder holding ``entries.parquet``; ``--clean-csv`` reads a clean ';' table
 written by the cleaning job instead. Each selected report is written as Parquet to
-``OUT/<number>_<name>`` (replacing earlier output) or printed with ``--show``. A report
+``OUT/<number>_<name>`` as a new version (the latest replaces earlier runs for readers of
+``podium.sources.versioned.current_version``; nothing is deleted) or printed with ``--show``. A report
 with several parts (such as highest and lowest) comes back as one table with a column
 telling the parts apart; reports 10, 17, 18, 20 and 21 have several tables.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from podium.plans import athletes, medals, participation, physique, programme
 from podium.sources.csv import read_clean_csv
 from podium.sources.tables import read_entries
+from podium.sources.versioned import write_version
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -100,7 +102,9 @@ def main(argv: list[str] | None = None) -> None:
     entries = read_clean_csv(spark, args.clean_csv) if args.clean_csv else read_entries(spark, args.tables)
     for n, name, df in report_tables(entries, numbers):
         if args.output:
-            df.write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/{n:02d}_{name}")
+            table = f"{args.output.rstrip('/')}/{n:02d}_{name}"
+            folder = write_version(spark, table, lambda f, d=df: d.write.mode("errorifexists").parquet(f))
+            print(f"Report {n}: {name} written to {folder}")
         if args.show or not args.output:
             print(f"Report {n}: {name}")
             df.show(n=1000, truncate=False)

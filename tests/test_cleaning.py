@@ -15,6 +15,7 @@ from podium.operators.cleaning import (
 from podium.plans.cleaning import run_cleaning
 from podium.schema import ENTRIES_SCHEMA, ENTRY_COLUMNS
 from podium.sources.tables import read_entries
+from podium.sources.versioned import current_version
 from podium.workspace import work_dir
 
 # (row, sex, noc, year, sport, height, expected height after the four levels)
@@ -102,7 +103,9 @@ def test_run_cleaning_writes_and_replaces_output(spark, sf0001):
     entries = read_entries(spark, sf0001)
     first = run_cleaning(spark, entries, out)
     second = run_cleaning(spark, entries, out)
-    assert spark.read.parquet(out).count() == entries.count()
+    assert first.output_path != second.output_path
+    assert spark.read.parquet(current_version(spark, out)).count() == entries.count()
+    assert current_version(spark, out) == second.output_path
     after = {r.column_name: r.null_pct for r in second.after.collect()}
     assert after["country"] == after["medal"] == after["height"] == 0.0
     assert first.before.count() == 16

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from podium import suite
+from podium.sources.versioned import current_version
 from podium.sources.tables import read_entries
 from podium.workspace import work_dir
 
@@ -16,6 +17,7 @@ def test_all_reports_cover_the_23_numbers(spark, sf0001):
 def test_command_line_writes_chosen_reports(spark, sf0001):
     out = work_dir(spark, "reports")
     suite.main(["--tables", sf0001, "--reports", "13,20", "--output", out])
-    top = spark.read.parquet(f"{out}/13_top_gold")
+    suite.main(["--tables", sf0001, "--reports", "13", "--output", out])  # a rerun adds a newer version
+    top = spark.read.parquet(current_version(spark, f"{out}/13_top_gold"))
     assert top.count() == 10 and top.columns == ["name", "gold"]
-    assert spark.read.parquet(f"{out}/20_physique_by_decade").count() > 0
+    assert spark.read.parquet(current_version(spark, f"{out}/20_physique_by_decade")).count() > 0
