@@ -30,12 +30,6 @@ def _mean_by(entries: DataFrame, key: str) -> DataFrame:
     return filled.groupBy(key).agg(F.avg("weight").alias("weight"), F.avg("height").alias("height"))
 
 
-def _by_measure(means: DataFrame, key: str) -> DataFrame:
-    return means.select(
-        key, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("mean")) for m in ("weight", "height")]))
-    )
-
-
 def physique_extremes(entries: DataFrame, k: int = 10, by: str = "country") -> DataFrame:
     """Highest and lowest k countries by mean weight and by mean height of their rows.
 
