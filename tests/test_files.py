@@ -132,3 +132,43 @@ def test_quarantine_summary_counts_every_error(spark, sf001):
     total = summary.agg(F.sum("lines")).first()[0]
     assert total == result_line_errors(lines).count()
     assert summary.where(F.col("reason").isNull()).count() == 0
+
+
+def test_result_lines_round_trip_through_a_csv_writer(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(5)
+    # Made-up names built from awkward pieces: separators, quotes, spaces and accents.
+    pieces = ["Ann", "Bo", 'Ace "A"', "Lee, Jr.", "Ñúñez", "O'Neil", "x;y", "  pad  ", "Dörte"]
+    headers = ["ID", "Name", "Sex", "Age", "Height", "Weight", "Team", "NOC", "Games", "Year", "Season", "City", "Sport", "Event", "Medal"]
+    rows, expected = [], {}
+    for f in range(6):
+        sep = ";" if f % 2 else ","
+        order = headers[:] if f < 3 else rng.sample(headers, len(headers))
+        name = f"f{f}.csv"
+        buf = io.StringIO()
+        csv.writer(buf, delimiter=sep, lineterminator="\n").writerow(order)
+        rows.append((name, 1, buf.getvalue().rstrip("\n"), dt.datetime(2017, 1, 1)))
+        for n in range(2, 40):
+            person = " ".join(rng.sample(pieces, 2))
+            values = {
+                "ID": str(1000 * f + n), "Name": person, "Sex": rng.choice("MF"), "Age": str(rng.randint(15, 40)),
+                "Height": rng.choice(["NA", "170", "181.5"]), "Weight": rng.choice(["NA", "", "60.5"]),
+                "Team": person, "NOC": "AAA", "Games": "2000 Summer", "Year": "2000", "Season": "Summer",
+                "City": "X, Y", "Sport": "Run", "Event": 'Run "5k", open', "Medal": rng.choice(["NA", "Gold", ""]),
+            }
+            buf = io.StringIO()
+            csv.writer(buf, delimiter=sep, lineterminator="\n").writerow([values[h] for h in order])
+            rows.append((name, n, buf.getvalue().rstrip("\n"), dt.datetime(2017, 1, 1)))
+            expected[(name, n)] = values
+    got = {(r.file_name, r.line_no): r for r in ingest_result_files(_lines_frame(spark, rows)).collect()}
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        r = got[key]
+        assert r.name == values["Name"].strip() and r.team == values["Team"].strip()
+        assert r.event == values["Event"] and r.city == values["City"]
+        assert r.athlete_id == int(values["ID"])
+        assert r.medal == (values["Medal"] or None if values["Medal"] != "NA" else None)
+        assert r.weight == (float(values["Weight"]) if values["Weight"] not in ("", "NA") else None)
