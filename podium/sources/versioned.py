@@ -71,18 +71,23 @@ def current_version(spark: SparkSession, root: str) -> str:
 class BatchLog:
     """A table written one streaming micro-batch at a time, safe for Spark's batch replays.
 
-    Batch ``n`` is written to ``batch=n/attempt=<id>``; a replayed batch writes a new
+    Batch ``n`` is written to ``batch=n/attempt=<id>`` (optionally split further by one
+    ``partition_by`` column, so readers can prune by it); a replayed batch writes a new
     attempt. Reading keeps, for every batch, its latest committed attempt.
     """
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, partition_by: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         folder = f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
-        df.select(*self.schema.names).write.mode("errorifexists").parquet(folder)
+        writer = df.select(*self.schema.names).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(folder)
         _commit(df.sparkSession, self.path, folder, batch_id, attempt)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -101,9 +106,3 @@ class BatchLog:
         except AnalysisException:
             return spark.createDataFrame([], full).drop(ATTEMPT)
         return rows.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
-
-    def stream_schema(self) -> T.StructType:
-        """Schema for reading the folder as a file stream (attempt columns included)."""
-        return T.StructType(
-            [*self.schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
-        )
