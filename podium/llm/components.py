@@ -1,0 +1,29 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from podium.llm.tables import saved
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node reachable, for every node of ``links`` (columns ``a`` and ``b``).
+
+    Each round points the neighbours of every node at the smallest of them, first those above the
+    node and then those below it, until every node points at its root. The number of rounds grows
+    with the logarithm of the longest path. Nodes are numbers; links with a null end are left out.
+    """
+    edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
+    before = None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        upper = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        upper = saved(upper, "links")
+        lowest = upper.groupBy("a").agg(F.min("b").alias("m"))
+        lower = upper.join(lowest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = saved(lower.unionByName(lowest.withColumnRenamed("m", "b")).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
