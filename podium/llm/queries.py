@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, line_dedup, simhash
+from podium.llm import decontamination, line_dedup, quality_rules, simhash, substring_dedup
 from podium.llm.tables import read_table
 
 
@@ -36,3 +36,19 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, how much of it lies in strings of 400 bytes that occur more than once, and a digest of the rest."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return substring_dedup.with_remainders(docs, "rest").select(
+        "doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", F.sha2("rest.kept", 256).alias("kept_sha256")
+    )
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the counts its quality is judged by, and whether it is kept."""
+    docs = quality_rules.judged(read_table(spark, base, "documents"))
+    return docs.withColumnRenamed("id", "doc_id").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
