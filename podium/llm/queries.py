@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, line_dedup, quality_rules, simhash, substring_dedup
+from podium.llm import (
+    chat_format,
+    decontamination,
+    license_scan,
+    line_dedup,
+    quality_rules,
+    secret_scan,
+    sentencepiece_codec,
+    sharding,
+    simhash,
+    substring_dedup,
+)
 from podium.llm.tables import read_table
+from podium.workspace import work_dir
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -52,3 +66,58 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return docs.withColumnRenamed("id", "doc_id").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def vocabulary_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the ids of its pieces, how many there are, and whether decoding them gives the text back."""
+    vocabulary = sentencepiece_codec.read_vocabulary(vocabulary_path())
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    docs = docs.withColumn("ids", sentencepiece_codec.encoded(spark, vocabulary, F.col("text")))
+    restored = sentencepiece_codec.decoded(spark, vocabulary, F.col("ids")).eqNullSafe(F.col("text"))
+    return docs.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), restored.alias("restored"))
+
+
+def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, how many credentials of each common kind it holds, and where all of them stand."""
+    found = secret_scan.scanned(read_table(spark, base, "documents"), work_dir(spark, "secret-ledger"))
+    kinds = ["assign", "access", "hex"]
+    count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base_spans = F.filter("findings", lambda x: x["kind"].isin(kinds))
+    return found.select(F.col("id").alias("doc_id"), *map(count, kinds), F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the license phrases and notices it holds."""
+    found = license_scan.license_notices(read_table(spark, base, "documents"))
+    labels = list(license_scan.PHRASES)
+    places = F.concat(*(F.col("places")[x] for x in labels))
+    phrases = F.array_compact(F.array(*(F.when(F.size(F.col("places")[x]) > 0, x) for x in labels)))
+    notices = F.coalesce(F.transform("matches", lambda m: m["label"]), F.array().cast("array<string>"))
+    best = F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size(places).cast("bigint").alias("n_base"),
+        F.array_min(places).cast("bigint").alias("first_word"),
+        F.array_max(places).cast("bigint").alias("last_word"),
+        F.array_join(F.array_sort(phrases), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(phrases, notices)), ",").alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents, each with the one of 64 shards it belongs to."""
+    return sharding.placed(read_table(spark, base, "documents"), [f"shard-{i:03}" for i in range(64)])
+
+
+def formatted_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """The turns of all conversations with their speakers' roles, in the format that training reads."""
+    turns = chat_format.canonical_turns(read_table(spark, base, "conversations"))
+    return turns.select(F.col("conversation").alias("conv_id"), "turn", "place", "role", "rendered")
