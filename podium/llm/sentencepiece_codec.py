@@ -1,8 +1,8 @@
 """Encoding texts into the pieces of a SentencePiece vocabulary, and decoding them.
 
 A text is marked as SentencePiece does: each space becomes ``▁``, and one more is put in front. Its
-*marked words* (a run of marks and the characters up to the next) are encoded one by one, because
-no piece reaches over the start of a word. The distinct new words of a group of texts are sorted,
+*marked words* (a run of marks and the characters up to the next, or to the end of the line) are
+encoded one by one, because no piece reaches over their ends. The distinct new words of a group of texts are sorted,
 which is the order of a depth-first walk through their trie. The forward pass of the Viterbi
 algorithm then goes on from the characters a word shares with the one before it, and does the rest only.
 
@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from podium.llm.bytetext import slices, texts_of
 
 MARK = "▁"
-_MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-#: Encoded words, and pairs of pieces, that a task remembers.
-REMEMBERED = 300_000
+#: Encoded words, and pairs of pieces, that a worker remembers. Frequent words come early and stay.
+REMEMBERED = 500_000
 #: Text whose new words are sorted together.
 GROUP_BYTES = 4 << 20
 
@@ -80,6 +79,9 @@ class Encoder:
                 node = node.setdefault(c, {})
             node[""] = piece
         self._unknown = min(vocabulary.scores, default=0.0) - 10
+        # a line break that is in no piece also ends a word
+        lines = any("\n" in piece for piece in self._ids)
+        self._marked_word = re.compile(f"{MARK}+[^{MARK}]*" if lines else f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
         self._joins: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
 
@@ -116,8 +118,6 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encodes the words that aren't known yet, sharing the work for common beginnings."""
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
         # for each place in the word: score, last piece and ids of the best path to it, and the pieces
         # that have begun before it and can go on
         paths, begun, before = [(0.0, "", b"")], [[(0, self._pieces)]], ""
@@ -148,10 +148,13 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The ids of each text."""
-        words = [_MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = [self._marked_word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn(set().union(*words))
         known = self._words.__getitem__
-        return [None if t is None else np.frombuffer(b"".join(map(known, w)), np.int32) for t, w in zip(texts, words)]
+        out = [None if t is None else np.frombuffer(b"".join(map(known, w)), np.int32) for t, w in zip(texts, words)]
+        while len(self._words) > REMEMBERED:
+            self._words.popitem()  # the latest
+        return out
 
 
 @lru_cache(maxsize=2)
