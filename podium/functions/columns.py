@@ -24,6 +24,12 @@ def is_medal(col: str | Column = "medal") -> Column:
     return F.coalesce(c.isin(*MEDALS), F.lit(False))
 
 
+def holds_medal(col: str | Column = "medal") -> Column:
+    """The filter for medal rows, in the form that Parquet scans can use; null where the medal is."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isin(*MEDALS)
+
+
 def count_medal(medal: str, col: str | Column = "medal") -> Column:
     """Number of rows in the group whose medal is exactly ``medal``, as bigint."""
     c = F.col(col) if isinstance(col, str) else col

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.columns import clean_country, count_medal, is_medal
+from podium.functions.columns import clean_country, count_medal, holds_medal
 from podium.operators.ranking import extremes, sort_small, top_k, top_k_per_group
 
 # SQL fragments used by the equivalent SQL statements below.
@@ -26,7 +26,7 @@ _MEDAL_ROW_SQL = "medal IN ('Gold', 'Silver', 'Bronze')"
 
 def medal_rows(entries: DataFrame) -> DataFrame:
     """Entries holding a medal, with the country cleaned."""
-    return entries.where(is_medal("medal")).withColumn("country", clean_country("country"))
+    return entries.where(holds_medal("medal")).withColumn("country", clean_country("country"))
 
 
 def medal_table(entries: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ SEASON_CHAMPION_SQL = SEASON_LEADERS_SQL.replace("rn <= 5", "rn <= 1")
 
 def medals_by_year(entries: DataFrame) -> DataFrame:
     """Medal rows per season and year."""
-    return entries.where(is_medal("medal")).groupBy("season", "year").agg(F.count(F.lit(1)).alias("medals"))
+    return entries.where(holds_medal("medal")).groupBy("season", "year").agg(F.count(F.lit(1)).alias("medals"))
 
 
 MEDALS_BY_YEAR_SQL = f"""
@@ -94,7 +94,7 @@ FROM entries WHERE {_MEDAL_ROW_SQL} GROUP BY 1, 2
 
 def medals_by_year_ranked(entries: DataFrame) -> DataFrame:
     """Medal rows per year with both seasons pooled, most first."""
-    counts = entries.where(is_medal("medal")).groupBy("year").agg(F.count(F.lit(1)).alias("medals"))
+    counts = entries.where(holds_medal("medal")).groupBy("year").agg(F.count(F.lit(1)).alias("medals"))
     return sort_small(counts, F.col("medals").desc(), F.col("year"))
 
 
@@ -132,7 +132,7 @@ MEDAL_BEST_WORST_SQL = MEDAL_EXTREMES_SQL.replace("LIMIT 5", "LIMIT 1")
 def top_medalists(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k names with most medal rows, split by medal. Namesakes merge."""
     counts = (
-        entries.where(is_medal("medal"))
+        entries.where(holds_medal("medal"))
         .groupBy("name")
         .agg(
             count_medal("Gold").alias("gold"),
@@ -170,7 +170,7 @@ GROUP BY name ORDER BY gold DESC, name LIMIT 10
 
 def sport_years(entries: DataFrame, sport: str = "Art Competitions") -> DataFrame:
     """Years in which ``sport`` awarded at least one medal."""
-    years = entries.where((F.col("sport") == sport) & is_medal("medal")).select("year").distinct()
+    years = entries.where((F.col("sport") == sport) & holds_medal("medal")).select("year").distinct()
     return sort_small(years, "year")
 
 
@@ -228,7 +228,7 @@ def medal_table_by_region(entries: DataFrame, committees: DataFrame) -> DataFram
     rows are never shuffled for the join.
     """
     regions = committees.select("noc", "region")
-    rows = entries.where(is_medal("medal")).select("noc", "medal").join(regions, "noc", "left")
+    rows = entries.where(holds_medal("medal")).select("noc", "medal").join(regions, "noc", "left")
     return rows.groupBy("region").agg(
         count_medal("Gold").alias("gold"),
         count_medal("Silver").alias("silver"),

@@ -223,9 +223,11 @@ AUDIT_PROJECTIONS = [
 def dedup_audit(entries: DataFrame) -> DataFrame:
     """Row counts before and after removing repeats, for each projection the reports de-duplicate."""
     df = entries.withColumn("country", clean_country("country"))
+    widest = max(AUDIT_PROJECTIONS, key=len)
+    counted = df.groupBy(*widest).agg(F.count(F.lit(1)).alias("n"))
     parts = []
     for cols in AUDIT_PROJECTIONS:
-        per_tuple = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        per_tuple = counted if cols == widest else counted.groupBy(*cols).agg(F.sum("n").alias("n"))
         parts.append(
             per_tuple.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.columns import clean_country, is_medal, percentage, round_half_up
+from podium.functions.columns import clean_country, holds_medal, percentage, round_half_up
 from podium.operators.ranking import sort_small, top_k
 from podium.schema import FIRST_YEAR, LAST_YEAR
 
@@ -187,7 +187,16 @@ GROUP BY 1, 2
 
 
 def _medal_rows_of(entries: DataFrame, sport: str) -> DataFrame:
-    return entries.where((F.col("sport") == sport) & is_medal("medal"))
+    return entries.where((F.col("sport") == sport) & holds_medal("medal"))
+
+
+def _above(value: Column, mean: Column) -> Column:
+    """True for a value above a mean.
+
+    A value filled in with the mean is not above it, although the mean of the filled column can
+    differ from it in the last digits.
+    """
+    return value > mean * (1 + 1e-9)
 
 
 def above_table_mean(entries: DataFrame, sport: str, measure: str) -> DataFrame:
@@ -200,7 +209,7 @@ def above_table_mean(entries: DataFrame, sport: str, measure: str) -> DataFrame:
     rows = _medal_rows_of(entries, sport)
     key = F.struct("year", "athlete_id", F.col(measure).isNull(), measure)
     picked = rows.groupBy("name").agg(F.min_by(F.col(measure), key).alias("value"))
-    return picked.where(F.col("value") > threshold).select("name")
+    return picked.where(_above(F.col("value"), threshold)).select("name")
 
 
 def above_table_mean_share(entries: DataFrame, sport: str, measure: str) -> DataFrame:
@@ -211,7 +220,7 @@ def above_table_mean_share(entries: DataFrame, sport: str, measure: str) -> Data
     picked = rows.groupBy("name").agg(F.min_by(F.col(measure), key).alias("value"))
     counts = picked.agg(
         F.count(F.lit(1)).alias("medalists"),
-        F.count_if(F.coalesce(F.col("value") > threshold, F.lit(False))).cast("bigint").alias("above_mean"),
+        F.count_if(F.coalesce(_above(F.col("value"), threshold), F.lit(False))).cast("bigint").alias("above_mean"),
     )
     return counts.select("medalists", "above_mean", percentage(F.col("above_mean"), F.col("medalists")).alias("pct"))
 
@@ -220,7 +229,7 @@ def above_cohort_mean(entries: DataFrame, sport: str, measure: str) -> DataFrame
     """Medalist names of ``sport`` with a medal row above the mean of that sport's medal rows."""
     rows = _medal_rows_of(entries, sport)
     threshold = column_mean(rows, measure)
-    return rows.where(F.col(measure) > threshold).select("name").distinct()
+    return rows.where(_above(F.col(measure), threshold)).select("name").distinct()
 
 
 def tall_swimmers(entries: DataFrame) -> DataFrame:

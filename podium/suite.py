@@ -69,7 +69,7 @@ def report_tables(entries: DataFrame, numbers: list[int] | None = None) -> list[
 def all_reports(entries: DataFrame, numbers: list[int] | None = None) -> DataFrame:
     """Every chosen report's rows in one table: ``report, table, row`` with the row as JSON text."""
     parts = [
-        df.select(F.lit(n).alias("report"), F.lit(name).alias("table"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(F.lit(n).alias("report"), F.lit(name).alias("table"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         for n, name, df in report_tables(entries, numbers)
     ]
     out = parts[0]

@@ -1,11 +1,31 @@
-"""Order-insensitive comparison of result tables from Spark and from DuckDB or plain Python."""
+"""The test tables, and order-insensitive comparison of results from Spark and from DuckDB or plain Python."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ["entries", "committees", "result_lines", "medal_revisions"]
+
+
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root.rstrip("/")
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the tables of ``base`` as views named after them."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con
+
 
 def norm(v):
     if v is None or v is pd.NA or v is pd.NaT:

@@ -1,23 +1,18 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB connection."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["entries", "committees", "result_lines", "medal_revisions"]
+from compare import data_root
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root.rstrip("/")
+# Python workers find the library where this process does.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in sys.path if p)
 
 
 @pytest.fixture(scope="session")
@@ -52,11 +47,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duck(base: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables of ``base`` as views named after them."""
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con
