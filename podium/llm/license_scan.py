@@ -81,8 +81,9 @@ def similar_lines(lines: DataFrame, notices: DataFrame, containment: float = CON
     first = lambda df, least: F.slice(df["words"], 1, F.greatest(F.size(df["words"]) - least + 1, F.lit(0)))
     a = lines.select("row", "line", F.col("words").alias("has"), F.posexplode(first(lines, fewest)).alias("at", "word"))
     b = notices.select("label", "least", F.col("words").alias("wants"), F.posexplode(first(notices, F.col("least"))).alias("place", "word"))
+    # the notices are few, and their words so common that joining by word would fill few partitions
     behind = F.least(F.size("has") - F.col("at"), F.size("wants") - F.col("place"))  # the shared word and those after it
-    pairs = a.join(b, (a["word"] == b["word"]) & (F.size("has") >= F.col("least")) & (behind >= F.col("least")))
+    pairs = a.join(F.broadcast(b), (a["word"] == b["word"]) & (F.size("has") >= F.col("least")) & (behind >= F.col("least")))
     shared = F.size(F.array_intersect("has", "wants"))
     return pairs.where(shared >= F.col("least")).select("row", "line", "label", (shared / F.size("wants")).alias("share")).distinct()
 
