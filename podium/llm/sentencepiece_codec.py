@@ -72,12 +72,24 @@ class Encoder:
         self._ids = {vocabulary.pieces[i]: i for i in plain}
         self._byte_ids = {b: i for i, b in enumerate(vocabulary.bytes) if b >= 0}
         self._codes = {piece: np.int32(i).tobytes() for piece, i in self._ids.items()}
-        self._pieces: dict = {}  # a trie: the next nodes by character, and a node's own piece under ""
+        # An automaton over the pieces. Its state is the longest end of the text so far that begins a piece;
+        # by state: the next ones by character, that of the next shorter such end, and the pieces that end here, longest first.
+        self._next: list[dict[str, int]] = [{}]
+        self._shorter, self._ends = [0], [()]
         for piece in self._ids:
-            node = self._pieces
+            state = 0
             for c in piece:
-                node = node.setdefault(c, {})
-            node[""] = piece
+                if c not in self._next[state]:
+                    self._next[state][c] = len(self._next)
+                    self._next.append({}), self._shorter.append(0), self._ends.append(())
+                state = self._next[state][c]
+            self._ends[state] = (piece,)
+        states = list(self._next[0].values())
+        for state in states:  # grows as it goes, so shorter ends come first
+            for c, longer in self._next[state].items():
+                self._shorter[longer] = self._step(self._shorter[state], c)
+                self._ends[longer] += self._ends[self._shorter[longer]]
+                states.append(longer)
         self._unknown = min(vocabulary.scores, default=0.0) - 10
         # a line break that is in no piece also ends a word
         lines = any("\n" in piece for piece in self._ids)
@@ -85,14 +97,25 @@ class Encoder:
         self._joins: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
 
+    def _step(self, state: int, c: str) -> int:
+        """The state after one more character."""
+        while state and c not in self._next[state]:
+            state = self._shorter[state]
+        return self._next[state].get(c, 0)
+
     def _merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging: always the pair with the best score, the first of equals."""
+        score = lambda i: self._scores.get(parts[i] + parts[i + 1], -np.inf)
         parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self._scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        scores = [score(i) for i in range(len(parts) - 1)]
+        while scores and (best := max(scores)) > -np.inf:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at < len(scores):
+                scores[at] = score(at)
+            if at:
+                scores[at - 1] = score(at - 1)
         return parts
 
     def _allowed(self, left: str, right: str) -> bool:
@@ -110,39 +133,35 @@ class Encoder:
             self._codes[piece] = np.array([self._byte_ids[b] for b in piece.encode()], np.int32).tobytes()
         return self._codes[piece]
 
-    def _last(self, pieces: list[tuple[int, str]], paths: list[tuple[float, str, bytes]]) -> tuple[int, str]:
-        """Which of the pieces that end at a place is on the best path to it; each comes with its start."""
+    def _last(self, pieces: tuple[str, ...], paths: list[tuple[float, str, bytes, int]]) -> str:
+        """Which of the pieces that end at the next place is on the best path to it."""
         if self._bpe:  # exactly one piece is allowed
-            return next((x for x in pieces[:-1] if self._allowed(paths[x[0]][1], x[1])), pieces[-1])
-        return max(pieces, key=lambda x: paths[x[0]][0] + self._scores.get(x[1], self._unknown))
+            for piece in pieces[:-1]:
+                if self._allowed(paths[-len(piece)][1], piece):
+                    return piece
+            return pieces[-1]
+        return max(pieces, key=lambda x: paths[-len(x)][0] + self._scores.get(x, self._unknown))
 
     def learn(self, words: set[str]) -> None:
         """Encodes the words that aren't known yet, sharing the work for common beginnings."""
-        # for each place in the word: score, last piece and ids of the best path to it, and the pieces
-        # that have begun before it and can go on
-        paths, begun, before = [(0.0, "", b"")], [[(0, self._pieces)]], ""
-        for word in sorted(words - self._words.keys()):
+        # for each place in the word: score, last piece and ids of the best path to it, and the automaton's state
+        paths, before = [(0.0, "", b"", 0)], ""
+        for word in sorted(w for w in words if w not in self._words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del paths[shared + 1 :], begun[shared + 1 :]
-            for end in range(shared, len(word)):
-                c, longer, pieces = word[end], [], []
-                for start, node in begun[end]:
-                    node = node.get(c)
-                    if node is not None:
-                        longer.append((start, node))
-                        if "" in node:
-                            pieces.append((start, node[""]))
+            del paths[shared + 1 :]
+            state = paths[-1][3]
+            for c in word[shared:]:
+                state = self._step(state, c)
+                pieces = self._ends[state]
                 if c not in self._ids:
-                    pieces.append((end, c))
-                start, piece = pieces[0] if len(pieces) == 1 else self._last(pieces, paths)
-                score, _, code = paths[start]
-                paths.append((score + self._scores.get(piece, self._unknown), piece, code + self._code(piece)))
-                longer.append((end + 1, self._pieces))
-                begun.append(longer)
+                    pieces += (c,)
+                piece = pieces[0] if len(pieces) == 1 else self._last(pieces, paths)
+                score, _, code, _ = paths[-len(piece)]
+                paths.append((score + self._scores.get(piece, self._unknown), piece, code + self._code(piece), state))
             self._words[word] = paths[-1][2]
             before = word
 
@@ -168,11 +187,11 @@ def _piece_bytes(vocabulary: Vocabulary) -> list[bytes]:
     return [b"" if i in vocabulary.special else bytes([b]) if b >= 0 else p.replace(MARK, " ").encode() for i, (p, b) in rows]
 
 
-def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
+def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     """The text that the pieces spell."""
     pieces = _piece_bytes(vocabulary)
-    text = b"".join([pieces[i] for i in ids if 0 <= i < len(pieces)])
-    return text.removeprefix(b" ").decode(errors="replace")
+    known = ids[(ids >= 0) & (ids < len(pieces))].tolist()
+    return b"".join(map(pieces.__getitem__, known)).removeprefix(b" ").decode(errors="replace")
 
 
 def encoded(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
@@ -194,6 +213,6 @@ def decoded(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
 
     def column(lists: pa.Array) -> pa.Array:
         values = (x.values for x in lists)
-        return pa.array([None if x is None else decode(shared.value, x.to_pylist()) for x in values], pa.string())
+        return pa.array([None if x is None else decode(shared.value, x.to_numpy(zero_copy_only=False)) for x in values], pa.string())
 
     return F.arrow_udf(column, "string").asNondeterministic()(ids)

@@ -42,7 +42,7 @@ def test_best_path_through_a_unigram_vocabulary():
         paths = ([marked[a:b] for a, b in zip([0, *c], [*c, len(marked)])] for c in cuts)
         best = max(sum(known[p] for p in path) for path in paths if all(p in known for p in path))
         assert sum(scores[i] for i in ids) == pytest.approx(best)
-        assert decode(vocabulary, ids.tolist()) == word
+        assert decode(vocabulary, ids) == word
 
 
 # conversations made up for the test
