@@ -13,6 +13,7 @@ from podium.plans import (
     approx,
     athletes,
     cleaning,
+    deliveries,
     imputation,
     medals,
     participation,
@@ -23,6 +24,7 @@ from podium.plans import (
 )
 from podium.sources import result_files
 from podium.sources.tables import read_committees, read_entries, read_medal_revisions, read_result_lines
+from podium.sources.versioned import replaced
 from podium.workspace import work_dir
 
 
@@ -308,7 +310,13 @@ def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
 
 # Medal decisions
 def apply_medal_revisions(spark: SparkSession, base: str) -> DataFrame:
-    return revisions.apply_medal_revisions(_entries(spark, base), read_medal_revisions(spark, base))
+    """Apply the medal decisions and save the result as a new version of the entry table."""
+    revised = revisions.apply_medal_revisions(_entries(spark, base), read_medal_revisions(spark, base))
+    return replaced(revised, work_dir(spark, "revised-entries"))
+
+
+def revision_audit(spark: SparkSession, base: str) -> DataFrame:
+    return revisions.revision_audit(_entries(spark, base), read_medal_revisions(spark, base))
 
 
 def medal_table_revised(spark: SparkSession, base: str) -> DataFrame:
@@ -332,6 +340,19 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return result_files.quarantine_summary(read_result_lines(spark, base))
 
 
+def delivery_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return deliveries.delivery_conflicts(_entries(spark, base), ingest_result_files(spark, base))
+
+
+def refresh_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Take in all deliveries and medal decisions; saves the new entry table, and the invalid lines beside it."""
+    root = work_dir(spark, "refresh")
+    judged = replaced(result_files.judge_lines(read_result_lines(spark, base)), f"{root}/judged")
+    replaced(judged.where("reason is not null").select("file_name", "line_no", "line", "reason"), f"{root}/quarantine")
+    new = deliveries.refresh_entries(_entries(spark, base), read_committees(spark, base), judged, read_medal_revisions(spark, base))
+    return replaced(new, f"{root}/entries")
+
+
 # Approximate reports
 def approx_participation_trend(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_participation_trend(_entries(spark, base))
@@ -348,3 +369,20 @@ def approx_age_quantiles_by_sport(spark: SparkSession, base: str) -> DataFrame:
 # Model-based imputation
 def learned_physique_fill(spark: SparkSession, base: str) -> DataFrame:
     return imputation.learned_physique_fill(_entries(spark, base))
+
+
+# Careers and leaderboards
+def athlete_medal_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return athletes.athlete_medal_timeline(_entries(spark, base))
+
+
+def returning_athletes(spark: SparkSession, base: str) -> DataFrame:
+    return athletes.returning_athletes(_entries(spark, base))
+
+
+def athlete_leaderboards(spark: SparkSession, base: str) -> DataFrame:
+    return athletes.athlete_leaderboards(_entries(spark, base))
+
+
+def medal_table_by_region_year(spark: SparkSession, base: str) -> DataFrame:
+    return medals.medal_table_by_region_year(_entries(spark, base), read_committees(spark, base))

@@ -7,11 +7,12 @@ a broadcast semi join has a size bound set by k, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.columns import count_medal, list_size, sorted_distinct
-from podium.operators.ranking import sort_small, top_k
+from podium.functions.columns import count_medal, format_list, is_medal, list_size, sorted_distinct
+from podium.operators.ranking import numbered, sort_small, top_k
+from podium.plans.medals import TOP_GOLD_SQL, top_gold
 from podium.schema import ENTRY_COLUMNS
 
 
@@ -275,3 +276,61 @@ def year_span(entries: DataFrame) -> DataFrame:
 YEAR_SPAN_SQL = """
 SELECT min(year) AS first_year, max(year) AS last_year, max(year) - min(year) AS span FROM entries
 """
+
+
+def athlete_medal_timeline(entries: DataFrame) -> DataFrame:
+    """Medal rows of each athlete id at each Games, also those without any, with the running total."""
+    counts = entries.groupBy("athlete_id", "year", "games").agg(F.count_if(is_medal("medal")).cast("bigint").alias("medals"))
+    so_far = Window.partitionBy("athlete_id").orderBy("year", "games").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("running_total", F.sum("medals").over(so_far))
+
+
+ATHLETE_MEDAL_TIMELINE_SQL = """
+WITH counts AS (
+  SELECT athlete_id, year, games, count(*) FILTER (medal IN ('Gold', 'Silver', 'Bronze')) AS medals FROM entries GROUP BY ALL
+)
+SELECT *, CAST(sum(medals) OVER (PARTITION BY athlete_id ORDER BY year NULLS FIRST, games NULLS FIRST) AS BIGINT) AS running_total
+FROM counts
+"""
+
+
+def returning_athletes(entries: DataFrame) -> DataFrame:
+    """Of the athletes with the same debut year in a season, how many take part in each year, as a number and a share."""
+    years = entries.where("athlete_id is not null").select("season", "athlete_id", "year").distinct()
+    debut = F.min("year").over(Window.partitionBy("season", "athlete_id"))
+    counts = years.withColumn("debut_year", debut).groupBy("season", "debut_year", "year").agg(F.count("*").alias("athletes"))
+    everyone = F.max(F.when(F.col("year") == F.col("debut_year"), F.col("athletes"))).over(Window.partitionBy("season", "debut_year"))
+    return counts.withColumn("share", F.col("athletes") / everyone)
+
+
+RETURNING_ATHLETES_SQL = """
+WITH debuts AS (SELECT season, athlete_id, min(year) AS debut_year FROM entries GROUP BY ALL),
+everyone AS (SELECT season, debut_year, count(*) AS n FROM debuts GROUP BY ALL)
+SELECT season, debut_year, year, count(DISTINCT athlete_id) AS athletes, count(DISTINCT athlete_id) / any_value(n) AS share
+FROM entries JOIN debuts USING (season, athlete_id) JOIN everyone USING (season, debut_year) GROUP BY season, debut_year, year
+"""
+
+
+def athlete_leaderboards(entries: DataFrame) -> DataFrame:
+    """The leaderboards for gold medals, years and sports as one list, with positions and the lists as text."""
+    boards = [
+        ("gold", top_gold(entries), "gold", F.lit(None).cast("string")),
+        ("years", longest_careers(entries), "total_years", format_list(F.col("years"))),
+        ("sports", most_sports(entries), "total_sports", format_list(F.col("sports"))),
+    ]
+    out = None
+    for board, rows, total, details in boards:
+        rows = rows.select("name", F.col(total).alias("total"), details.alias("details"))
+        rows = numbered(rows, F.col("total").desc(), "name").select(F.lit(board).alias("board"), "*")
+        out = out.unionByName(rows) if out else rows
+    return out
+
+
+ATHLETE_LEADERBOARDS_SQL = f"""
+WITH boards AS (
+  SELECT 'gold' AS board, name, gold AS total, NULL AS details FROM ({TOP_GOLD_SQL})
+  UNION ALL SELECT 'years', name, total_years, array_to_string(years, ', ') FROM ({LONGEST_CAREERS_SQL})
+  UNION ALL SELECT 'sports', name, total_sports, array_to_string(sports, ', ') FROM ({MOST_SPORTS_SQL})
+)
+SELECT board, row_number() OVER (PARTITION BY board ORDER BY total DESC, name) AS position, name, total, details FROM boards
+"""

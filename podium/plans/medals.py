@@ -247,3 +247,22 @@ FROM entries e LEFT JOIN committees c ON e.noc = c.noc
 WHERE e.{_MEDAL_ROW_SQL}
 GROUP BY c.region
 """
+
+
+def medal_table_by_region_year(entries: DataFrame, committees: DataFrame) -> DataFrame:
+    """Gold, silver and bronze rows per region of the committee list and Games; unknown codes form a null region."""
+    rows = entries.where(holds_medal("medal")).select("noc", "year", "games", "medal")
+    rows = rows.join(committees.select("noc", "region"), "noc", "left")
+    return rows.groupBy("region", "year", "games").agg(
+        count_medal("Gold").alias("gold"),
+        count_medal("Silver").alias("silver"),
+        count_medal("Bronze").alias("bronze"),
+        F.count(F.lit(1)).alias("total"),
+    )
+
+
+MEDAL_TABLE_BY_REGION_YEAR_SQL = """
+SELECT region, year, games, count(*) FILTER (medal = 'Gold') AS gold, count(*) FILTER (medal = 'Silver') AS silver,
+       count(*) FILTER (medal = 'Bronze') AS bronze, count(*) AS total
+FROM entries LEFT JOIN committees USING (noc) WHERE medal IN ('Gold', 'Silver', 'Bronze') GROUP BY ALL
+"""

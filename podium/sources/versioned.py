@@ -68,6 +68,16 @@ def current_version(spark: SparkSession, root: str) -> str:
     return row[0]
 
 
+def replaced(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written as the new current version of the table at ``root``, and read from there.
+
+    ``df`` may itself read the version before.
+    """
+    spark = df.sparkSession
+    folder = write_version(spark, root, lambda path: df.write.mode("errorifexists").parquet(path))
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 class BatchLog:
     """A table written one streaming micro-batch at a time, safe for Spark's batch replays.
 

@@ -21,10 +21,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans import athletes, medals, participation, physique, programme
+from podium.plans import athletes, cleaning, medals, participation, physique, programme
 from podium.sources.csv import read_clean_csv
 from podium.sources.tables import read_entries
-from podium.sources.versioned import write_version
+from podium.sources.versioned import replaced, write_version
+from podium.workspace import work_dir
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -83,6 +84,17 @@ def run_report_suite(spark: SparkSession, base: str) -> DataFrame:
     return all_reports(read_entries(spark, base))
 
 
+def publish_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the entries once, save them, and write each report over the saved table; lists the reports with their rows."""
+    root = work_dir(spark, "published")
+    clean = replaced(cleaning.clean_entries(read_entries(spark, base)), f"{root}/clean_entries")
+    published = []
+    for n, name, df in report_tables(clean):
+        rows = replaced(df, f"{root}/{n:02d}_{name}").count()
+        published.append((n, name, rows))
+    return spark.createDataFrame(published, "number int, report string, rows bigint")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="podium.suite", description="Run the numbered competition reports.")
     source = parser.add_mutually_exclusive_group(required=True)
