@@ -1,18 +1,18 @@
 """Finding license notices: set phrases, and passages that hold most words of a notice.
 
 Words are runs of letters, digits and characters outside ASCII, with A-Z read as a-z. The second
-part is an exact set-similarity join of the lines of all documents with the notices (``NOTICES``).
+part is an exact set-similarity join of passages of all documents with the notices (``NOTICES``).
 A run of words matches a notice if it is at most a quarter longer, has at least 80 % of the
 notice's distinct words, and holds the phrases that tell this license and version from others.
 
-Only lines with the first word of such a phrase are joined. Words are ordered by how many of these
-lines have them, the rarest first. A line that shares enough words with a notice shares one of the
-first few of each in that order, so only these are compared. The number of words, and the words left
-behind the shared one, rule out most other pairs before the runs in the line are looked at.
+Passages go over line breaks and overlap, so that each run lies whole in one of them. Only those with
+the first word of such a phrase are joined. Words are ordered by how many of these passages have
+them, the rarest first. A passage that shares enough words with a notice shares one of the first few
+of each in that order, so only these are compared. The number of words, and the words left behind the
+shared one, rule out most other pairs before the runs in the passage are looked at.
 
-Everything runs in Spark's own functions. Defined results: a null or empty text has no words; a
-notice split over several lines is found only if one of them holds enough of it; ``mit`` and ``bsd``
-stand for all licenses with their opening sentence.
+Everything runs in Spark's own functions. Defined results: a null or empty text has no words; ``mit``
+and ``bsd`` stand for all licenses with their opening sentence.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ NOTICES = [
 CONTAINMENT = 0.8
 
 _UPPER = "".join(map(chr, range(0x41, 0x5B)))
-_BETWEEN = "".join(chr(c) for c in range(0x80) if not chr(c).isalnum() and chr(c) != "\n")
+_BETWEEN = "".join(chr(c) for c in range(0x80) if not chr(c).isalnum())
 
 
 def _words(line: Column) -> Column:
@@ -57,7 +57,7 @@ def _words(line: Column) -> Column:
 
 
 def _plain(text: Column) -> Column:
-    """The text with A-Z as a-z, and spaces for everything between words but line breaks."""
+    """The text with A-Z as a-z, and spaces for everything between words."""
     return F.translate(text, _UPPER + _BETWEEN, _UPPER.lower() + " " * len(_BETWEEN))
 
 
@@ -130,20 +130,19 @@ def license_notices(
     wanted = spark.createDataFrame(notices, "label string, text string, tells array<string>").withColumn("words", _words(_plain(F.col("text"))))
     wanted = wanted.select("label", "tells", F.ceil(F.size("words") / F.lit(containment)).cast("int").alias("width"), F.array_distinct("words").alias("words"))
     wanted = wanted.withColumn("least", F.ceil(F.size("words") * F.lit(containment)).cast("int"))
-    known_words = wanted.agg(F.array_distinct(F.flatten(F.collect_list("words")))).first()[0]
+    known_words, widest = wanted.agg(F.array_distinct(F.flatten(F.collect_list("words"))), F.max("width")).first()
     vocabulary = F.array(*map(F.lit, known_words))
     leads = F.array(*map(F.lit, sorted({tells[0].split()[0] for *_, tells in notices})))
 
-    lines = F.transform(F.split(_plain(F.coalesce(F.col(text_col), F.lit(""))), "\n"), _words)
-    rows = docs.select(F.col(id_col).alias("id"), lines.alias("lines")).withColumn("words", F.flatten("lines"))
-    before = lambda i: F.size(F.flatten(F.slice("lines", 1, i)))
-    blocks = F.transform("lines", lambda words, i: F.struct(F.when(F.arrays_overlap(words, leads), before(i)).alias("start"), words.alias("text")))
+    rows = docs.select(F.col(id_col).alias("id"), _words(_plain(F.coalesce(F.col(text_col), F.lit("")))).alias("words"))
+    starts = F.sequence(F.lit(0), F.size("words"), F.lit(widest))
+    blocks = F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice("words", i + 1, 2 * widest).alias("text")))
     rows = rows.select(
         "id",
         F.monotonically_increasing_id().alias("row"),
         F.size("words").cast("bigint").alias("n_words"),
         F.struct(*(_places(F.col("words"), phrase).alias(label) for label, phrase in PHRASES.items())).alias("places"),
-        F.when(F.arrays_overlap("words", leads), F.filter(blocks, lambda x: x["start"].isNotNull())).alias("blocks"),
+        F.when(F.arrays_overlap("words", leads), F.filter(blocks, lambda x: F.arrays_overlap(x["text"], leads))).alias("blocks"),
     )
     rows = saved(rows, "license-words")
     blocks = rows.select("row", F.inline("blocks")).withColumn("words", F.array_intersect("text", vocabulary))
