@@ -4,7 +4,7 @@ A row's text is cut into *turns* before each line that names a speaker (``User:
 about a turn is its speaker's name, if the line or the row gives one, and how its text looks: its
 length, its lines, whether it asks. A hidden Markov model links these to the roles: how often a role
 starts, follows another and writes such text is counted over all turns with a known speaker. The
-Viterbi algorithm then gives the most likely roles of a whole conversation.
+Viterbi algorithm then gives the most likely roles of a whole conversation. Roles that are given stay.
 
 Turns are sorted over all executors by conversation, and each partition is decoded alone. For a
 conversation that goes on in the next partition, each part first gives its best score from every role before
@@ -36,8 +36,6 @@ SPEAKERS = {
     "assistant": 2, "ai": 2, "bot": 2, "agent": 2, "answer": 2, "model": 2,
 }
 _SPEAKER_LINE = re.compile(r"^[#*<|\[ ]{0,4}(" + "|".join(SPEAKERS) + r")[*|>\] ]{0,4}:[* ]*", re.IGNORECASE | re.MULTILINE)
-#: Share of the speakers' names taken to be right.
-NAMES_RIGHT = 0.999
 LOOKS = 40
 _SIZE = len(ROLES)
 
@@ -113,14 +111,13 @@ class Model:
 
         ``before`` is the role of the turn before the first, ``end`` that of the last turn, each -1 if open.
         """
-        right, wrong = math.log(NAMES_RIGHT), math.log((1 - NAMES_RIGHT) / (_SIZE - 1))
         score, back = self.begins if before < 0 else self.follows[before], []
         for k, (who, seen) in enumerate(zip(speakers, look)):
             if k:
                 best = [max(range(_SIZE), key=lambda a: score[a] + self.follows[a][b]) for b in range(_SIZE)]
                 score = [score[a] + self.follows[a][b] for b, a in enumerate(best)]
                 back.append(best)
-            score = [score[b] + self.writes[b][seen] + (0 if who < 0 else right if who == b else wrong) for b in range(_SIZE)]
+            score = [score[b] + self.writes[b][seen] + (0 if who in (-1, b) else -math.inf) for b in range(_SIZE)]
         roles = [max(range(_SIZE), key=score.__getitem__) if end < 0 else end]
         for best in reversed(back):
             roles.append(best[roles[-1]])

@@ -65,6 +65,13 @@ def test_hidden_roles_are_found(spark):
     assert len(got) == len(rows) and right >= 0.98 * len(rows)
 
 
+def test_given_roles_stay(spark):
+    _, df = _conversations(spark)
+    odd = [(-1, 0, "assistant", "why so? x"), (-1, 1, "system", "why so? x"), (-1, 2, "system", "because\n" + "of this " * 20)]  # made up too
+    out = chat_format.canonical_turns(df.union(spark.createDataFrame(odd, df.schema))).where("conversation = -1").orderBy("place")
+    assert [r.role for r in out.collect()] == [role for _, _, role, _ in odd]
+
+
 def test_speakers_named_in_the_text(spark):
     text = "User: hello\nthere\nBot: hi"
     rows = [(1, 0, None, text), (1, 0, None, text), (None, None, None, None)]
