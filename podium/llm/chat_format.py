@@ -1,24 +1,28 @@
 """Writing conversations as turns in one format, with the speaker's role found where it isn't given.
 
-A row's text is cut into *turns* before each line that names a speaker (``User: ...``). What is known
-about a turn is its speaker's name, if the line or the row gives one, and how its text looks: its
-length, its lines, whether it asks. A hidden Markov model links these to the roles: how often a role
-starts, follows another and writes such text is counted over all turns with a known speaker. The
-Viterbi algorithm then gives the most likely roles of a whole conversation. Roles that are given stay.
-
-Turns are sorted over all executors by conversation, and each partition is decoded alone. For a
+A row with a known role is one turn, and keeps that role. Any other row can hold a whole transcript.
+Its lines are the steps of a hidden Markov model, with the speaker as the state. A line either goes on
+with a turn or begins one. What is seen of it is how it looks (its length, whether it asks) and its
+*marker*, any short name before a colon: a name that stands for a role, the same name as before, or
+another one. How often roles start, follow each other, end a turn and write such lines is counted over
+all rows with a known role. The Viterbi algorithm then gives the most likely speakers of a whole
+conversation, and a text is cut into turns where they begin one.
+
+Rows are sorted over all executors by conversation, and each partition is decoded alone. For a
 conversation that goes on in the next partition, each part first gives its best score from every role before
 it to every role at its end. These few numbers, a row per partition, are enough to fix the roles at the
 cuts, so a conversation of any length gets the roles that it would get in one piece.
 
 Defined results: rows that are equal in all four columns are one turn; a null turn number comes last;
-rows without a conversation id are one conversation; a null text is an empty one.
+rows without a conversation id are one conversation; a null text is an empty one. A row with a known role
+is a transcript only if its text begins with a name of that role; its first turn then has the role.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,40 +36,64 @@ ROLES = ["system", "user", "assistant"]
 #: Names of speakers by role.
 SPEAKERS = {
     "system": 0, "instructions": 0,
-    "user": 1, "human": 1, "customer": 1, "question": 1,
-    "assistant": 2, "ai": 2, "bot": 2, "agent": 2, "answer": 2, "model": 2,
+    "user": 1, "human": 1, "customer": 1, "question": 1, "q": 1,
+    "assistant": 2, "ai": 2, "bot": 2, "agent": 2, "answer": 2, "model": 2, "a": 2,
 }
-_SPEAKER_LINE = re.compile(r"^[#*<|\[ ]{0,4}(" + "|".join(SPEAKERS) + r")[*|>\] ]{0,4}:[* ]*", re.IGNORECASE | re.MULTILINE)
-LOOKS = 40
+_MARKER = re.compile(r"[#*<|\[ ]{0,4}([^\W\d_][\w.'-]{0,24}(?: [\w.'-]{1,24}){0,2})[*|>\] ]{0,4}:(?!\S)[* ]*|[#*<|\[ ]{0,4}(" + "|".join(SPEAKERS) + r")[*|>\] ]{0,4}:[* ]*", re.IGNORECASE)
+#: What a line's marker says: 0 to 2 are names of roles.
+FIRST_NAME, SAME_NAME, OTHER_NAME, UNMARKED, PLAIN = range(3, 8)
+_MARKS = 8
+LOOKS = 20
 _SIZE = len(ROLES)
-
-
-def looks(text: str) -> int:
-    """A class for how a turn's text looks: 10 lengths, with or without a question, on one line or more."""
-    return min(9, len(text).bit_length()) * 4 + 2 * ("?" in text) + ("\n" in text)
-
-
-def turns(role: str | None, text: str | None) -> list[tuple[int, str]]:
-    """The turns in a row, each with the number of its role (-1 if no speaker is named) and its text."""
-    text = text or ""
-    given = SPEAKERS.get((role or "").strip().lower(), -1)
-    found = list(_SPEAKER_LINE.finditer(text))
-    out = [(given, text[: found[0].start()].strip("\n"))] if found and text[: found[0].start()].strip() else []
-    ends = [m.start() for m in found[1:]] + [len(text)]
-    out += [(SPEAKERS[m[1].lower()], text[m.end() : end].strip("\n")) for m, end in zip(found, ends)]
-    return out if found else [(given, text)]
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Chance that a line with a marker begins no turn, that one without begins one in a text with markers, that a name's role is another,
+#: and that a name which stands for no role is the system's.
+STRAY = 0.001
+#: Chance that two names that follow each other have the same role.
+SHARED_ROLE = 0.1
+#: Chance that a text without a known role or markers has several turns.
+TRANSCRIPTS = 0.0001
+#: Counts added for the usual order: users begin, and take turns with assistants.
+USUAL_FIRST, USUAL_NEXT = np.array([0, 1, 0]), np.array([[0, 1, 0], [0, 0, 1], [0, 1, 0]])
+
+
+def looks(line: str) -> int:
+    """A class for how a line looks: 10 lengths, with or without a question."""
+    return min(9, len(line).bit_length()) * 2 + ("?" in line)
+
+
+def seen(text: str) -> tuple[list[int], list[int]]:
+    """For each line of a text, the class of its look and marker, and where what is said begins after the marker.
+
+    Names that don't stand for a role are markers if the text begins with one, or if they come more than once
+    in a text that doesn't begin with the name of a role.
+    """
+    lines = text.split("\n")
+    found = [_MARKER.match(line) for line in lines]
+    names = [m and (m[1] or m[2]).lower() for m in found]
+    often = Counter(names)
+    begins = next((name for name, line in zip(names, lines) if line.strip()), None)
+    several = begins and len(often.keys() - {None}) > 1
+    names = [name if name in SPEAKERS or begins not in SPEAKERS and (several or often[name] > 1) else None for name in names]
+    plain, last, out = UNMARKED if any(names) else PLAIN, None, []
+    for name, line, m in zip(names, lines, found):
+        mark = plain if name is None else SPEAKERS[name] if name in SPEAKERS else FIRST_NAME if last is None else SAME_NAME if name == last else OTHER_NAME
+        last = name or last
+        out.append(looks(line[m.end() :] if name else line) * _MARKS + mark)
+    return out, [m.end() if name else 0 for name, m in zip(names, found)]
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The role that each row gives (-1 if none), whether it is all one turn, and what is seen of its lines."""
     for batch in batches:
-        row, part, speaker, text = [], [], [], []
-        for i, pair in enumerate(zip(batch["role"].to_pylist(), batch["text"].to_pylist())):
-            for k, (who, said) in enumerate(turns(*pair)):
-                row.append(i), part.append(k), speaker.append(who), text.append(said)
-        at = pa.array(row, pa.int64())
+        speaker, single, lines = [], [], []
+        for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist()):
+            who, text = SPEAKERS.get((role or "").strip().lower(), -1), text or ""
+            named = _MARKER.match(text) if who >= 0 else None
+            one = who >= 0 and not (named and SPEAKERS.get((named[1] or named[2]).lower()) == who)
+            speaker.append(who), single.append(one), lines.append([looks(x) * _MARKS + PLAIN for x in text.split("\n")] if one else seen(text)[0])
         yield pa.record_batch(
-            [batch["conversation"].take(at), batch["turn"].take(at), batch["version"].take(at), pa.array(part, pa.int32()), pa.array(speaker, pa.int32()), pa.array([looks(t) for t in text], pa.int32()), pa.array(text, pa.string())],
-            ["conversation", "turn", "version", "part", "speaker", "looks", "text"],
+            [batch["conversation"], batch["turn"], batch["version"], pa.array(speaker, pa.int32()), pa.array(single, pa.bool_()), pa.array(lines, pa.list_(pa.int32())), batch["text"].fill_null("")],
+            ["conversation", "turn", "version", "speaker", "single", "lines", "text"],
         )
 
 
@@ -81,10 +109,10 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 
 def _counted(table: pa.Table) -> pa.Table:
-    """Counts of roles that start, follow each other and write texts of each class, and the edges of the partition."""
+    """Counts of roles that start, follow each other and write lines of each class, and the edges of the partition."""
     table = _sorted(table)
-    speaker, look = table["speaker"].to_numpy(), table["looks"].to_numpy()
-    begins, follows, writes = np.zeros(_SIZE), np.zeros((_SIZE, _SIZE)), np.zeros((_SIZE, LOOKS))
+    speaker = np.where(table["single"].to_numpy(), table["speaker"].to_numpy(), -1)
+    begins, follows, writes = np.zeros(_SIZE), np.zeros((_SIZE, _SIZE)), np.zeros((2, _SIZE, LOOKS))
     pieces = _pieces(table)
     for a, _ in pieces[1:]:
         if speaker[a] >= 0:
@@ -93,34 +121,91 @@ def _counted(table: pa.Table) -> pa.Table:
     inner[[a for a, _ in pieces]] = False
     both = np.flatnonzero(inner & (speaker >= 0) & (np.append(-1, speaker[:-1]) >= 0))
     np.add.at(follows, (speaker[both - 1], speaker[both]), 1)
-    known = speaker >= 0
-    np.add.at(writes, (speaker[known], look[known]), 1)
+    lines = table["lines"].combine_chunks()
+    sizes = lines.value_lengths().to_numpy()
+    later = np.ones(sizes.sum(), int)
+    later[np.cumsum(sizes) - sizes] = 0
+    who, look = np.repeat(speaker, sizes), lines.flatten().to_numpy() // _MARKS
+    np.add.at(writes, (later[who >= 0], who[who >= 0], look[who >= 0]), 1)
     ends = table["conversation"].take(pa.array([0, len(speaker) - 1]))
     return pa.table({"block": table["block"][:1], "first": ends[:1], "last": ends[1:], "speakers": pa.array([[int(speaker[0]), int(speaker[-1])]]), "counts": pa.array([np.concatenate([begins, follows.ravel(), writes.ravel()]).tolist()])})
 
 
 class Model:
-    """Log-probabilities of first roles, next roles and classes of text by role, from counts."""
+    """Log-probabilities of first roles, next roles and lines by role, from counts.
+
+    ``writes`` counts the lines of each look by role, first those that begin a turn and then the others.
+    """
 
     def __init__(self, begins: np.ndarray, follows: np.ndarray, writes: np.ndarray):
-        share = lambda x: np.log((x + 1) / (x + 1).sum(axis=-1, keepdims=True)).tolist()
-        self.begins, self.follows, self.writes = share(begins), share(follows), share(writes)
+        share = lambda x: np.log((x + 1) / (x + 1).sum(axis=-1, keepdims=True))
+        self.begins, self.follows = share(begins + USUAL_FIRST).tolist(), share(follows + USUAL_NEXT).tolist()
+        first, later = share(writes)
+        turns, lines = writes[0].sum(axis=-1) + 1, writes.sum(axis=(0, 2)) + 2
+        same = np.eye(_SIZE, dtype=bool)
+        # by mark: the chance of it where a role begins a turn, also after each role, and where a turn goes on
+        named, on = np.zeros((_MARKS, _SIZE)), np.full(_MARKS, math.log(STRAY))
+        named[:_SIZE] = np.where(same, 0, math.log(STRAY))
+        named[[FIRST_NAME, SAME_NAME, OTHER_NAME], 0] = math.log(STRAY)
+        new = np.repeat(named[:, None], _SIZE, axis=1)
+        new[SAME_NAME] += np.where(same, 0, math.log(STRAY))
+        new[OTHER_NAME] += np.where(same, math.log(SHARED_ROLE), 0)
+        new[UNMARKED], on[[UNMARKED, PLAIN]] = math.log(STRAY), 0
+        #: By class of line: the score of a first line by role, and of a later one that begins a turn or goes on, by the role before and its own.
+        self.opens = (first.T[:, None] + named).reshape(-1, _SIZE)
+        starts = np.log(turns / lines)[:, None] + np.array(self.follows) + new + first.T[:, None, None]
+        goes = np.where(same, np.log(1 - turns / lines) + on[:, None, None] + later.T[:, None, None], -np.inf)
+        self.fresh = (starts > goes).reshape(-1, _SIZE, _SIZE)
+        self.steps = np.maximum(starts, goes).reshape(-1, _SIZE, _SIZE)
+        self.goes = np.diagonal(goes, axis1=2, axis2=3).reshape(-1, _SIZE)
+
+    def within(self, lines: list[int], given: int = -1) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The best score of a text from each role of its first turn to each of its last, whether that is one turn, and the steps back."""
+        lines = np.array(lines)
+        start = np.where(np.isin(np.arange(_SIZE), given) | (given < 0), self.opens[lines[0]], -np.inf)
+        score, back = np.where(np.eye(_SIZE, dtype=bool), start, -np.inf), []
+        one = np.where(np.eye(_SIZE, dtype=bool), start + self.goes[lines[1:]].sum(axis=0), -np.inf)
+        for line in lines[1:]:
+            ways = score[:, :, None] + self.steps[line]
+            back.append(ways.argmax(axis=1))
+            score = ways.max(axis=1)
+        if (lines % _MARKS == PLAIN).all():
+            score = score + math.log(TRANSCRIPTS)
+        return np.maximum(one, score), one >= score, back
+
+    def cuts(self, lines: list[int], given: int, opening: int, closing: int) -> list[tuple[int, int]]:
+        """The turns of a text, given the roles of the first and the last: the line that begins each, and its role."""
+        _, one, back = self.within(lines, given)
+        if one[opening, closing]:
+            return [(0, opening)]
+        roles = [closing]
+        for best in reversed(back):
+            roles.append(int(best[opening, roles[-1]]))
+        roles.reverse()
+        return [(0, opening)] + [(k, roles[k]) for k in range(1, len(lines)) if self.fresh[lines[k], roles[k - 1], roles[k]]]
 
-    def path(self, speakers: list[int], look: list[int], before: int = -1, end: int = -1) -> tuple[list[int], list[float]]:
-        """The most likely roles of successive turns, and the best score for each role at their end.
+    def path(self, speakers: list[int], single: list[bool], lines: list[list[int]], before: int = -1, end: int = -1) -> tuple[list[tuple[int, int]], list[float]]:
+        """The most likely roles of the first and last turn of successive rows, and the best score for each role at their end.
 
         ``before`` is the role of the turn before the first, ``end`` that of the last turn, each -1 if open.
         """
-        score, back = self.begins if before < 0 else self.follows[before], []
-        for k, (who, seen) in enumerate(zip(speakers, look)):
-            if k:
-                best = [max(range(_SIZE), key=lambda a: score[a] + self.follows[a][b]) for b in range(_SIZE)]
-                score = [score[a] + self.follows[a][b] for b, a in enumerate(best)]
-                back.append(best)
-            score = [score[b] + self.writes[b][seen] + (0 if who in (-1, b) else -math.inf) for b in range(_SIZE)]
-        roles = [max(range(_SIZE), key=score.__getitem__) if end < 0 else end]
-        for best in reversed(back):
-            roles.append(best[roles[-1]])
+        every, score, back = range(_SIZE), None, []
+        for who, one, seen_lines in zip(speakers, single, lines):
+            if score is None:
+                came, enter = [-1] * _SIZE, self.begins if before < 0 else self.follows[before]
+            else:
+                came = [max(every, key=lambda a: score[a] + self.follows[a][b]) for b in every]
+                enter = [score[a] + self.follows[a][b] for b, a in enumerate(came)]
+            if one:
+                score, opening = [enter[b] if b == who else -math.inf for b in every], [who] * _SIZE
+            else:
+                ways = np.array(enter)[:, None] + self.within(seen_lines, who)[0]
+                score, opening = ways.max(axis=0).tolist(), ways.argmax(axis=0).tolist()
+            back.append((came, opening))
+        role, roles = max(every, key=score.__getitem__) if end < 0 else end, []
+        for came, opening in reversed(back):
+            roles.append((opening[role], role))
+            role = came[opening[role]]
         return roles[::-1], list(score)
 
 
@@ -128,9 +213,9 @@ def _edges(model: Model):
     def scores(table: pa.Table) -> pa.Table:
         """The best scores through the first and the last conversation of a partition, from every role before it."""
         table = _sorted(table)
-        speaker, look = table["speaker"].to_pylist(), table["looks"].to_pylist()
+        rows = [table[name].to_pylist() for name in ("speaker", "single", "lines")]
         pieces = _pieces(table)
-        through = [[x for before in range(-1, _SIZE) for x in model.path(speaker[a:b], look[a:b], before)[1]] for a, b in (pieces[0], pieces[-1])]
+        through = [[x for before in range(-1, _SIZE) for x in model.path(*(x[a:b] for x in rows), before)[1]] for a, b in (pieces[0], pieces[-1])]
         return pa.table({"block": table["block"][:1], "whole": pa.array([len(pieces) == 1]), "scores": pa.array([through])})
 
     return scores
@@ -164,12 +249,27 @@ def _cut_roles(blocks: list[dict]) -> dict[int, tuple[int, int]]:
 def _decoded(model: Model, cuts: dict[int, tuple[int, int]]):
     def decode(table: pa.Table) -> pa.Table:
         table = _sorted(table)
-        speaker, look, roles = table["speaker"].to_pylist(), table["looks"].to_pylist(), []
-        before, end = cuts[table["block"][0].as_py()]
-        pieces = _pieces(table)
-        for a, b in pieces:
-            roles += model.path(speaker[a:b], look[a:b], before if a == 0 else -1, end if b == len(speaker) else -1)[0]
-        return table.select(["conversation", "turn", "place", "text"]).append_column("role", pa.array([ROLES[r] for r in roles]))
+        rows, roles = [table[name].to_pylist() for name in ("speaker", "single", "lines")], []
+        block = table["block"][0].as_py()
+        before, end = cuts[block]
+        for a, b in _pieces(table):
+            roles += model.path(*(x[a:b] for x in rows), before if a == 0 else -1, end if b == len(table) else -1)[0]
+        at, role, said = [], [], []
+        for i, (who, one, lines, ends, text) in enumerate(zip(*rows, roles, table["text"].to_pylist())):
+            turns = [(0, who)] if one else model.cuts(lines, who, *ends)
+            if not one:
+                texts, marked = text.split("\n"), seen(text)[1]
+                for k, _ in turns:
+                    texts[k] = texts[k][marked[k] :]
+                stops = [k for k, _ in turns[1:]] + [len(texts)]
+                said += ["\n".join(texts[k:stop]).strip("\n") if len(turns) > 1 or marked[0] else text for (k, _), stop in zip(turns, stops)]
+            else:
+                said.append(text)
+            at += [i] * len(turns)
+            role += [ROLES[r] for _, r in turns]
+        place = pa.array((block << 33) + np.arange(len(at)), pa.int64())
+        kept = table.select(["conversation", "turn"]).take(pa.array(at, pa.int64()))
+        return kept.append_column("place", place).append_column("text", pa.array(said, pa.string())).append_column("role", pa.array(role, pa.string()))
 
     return decode
 
@@ -179,17 +279,17 @@ def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col
     rows = rows.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")).distinct()
     kinds = f"conversation {rows.schema['conversation'].dataType.simpleString()}, turn {rows.schema['turn'].dataType.simpleString()}"
     rows = rows.withColumn("version", F.xxhash64("role", "text"))
-    cut = rows.mapInArrow(_cut, f"{kinds}, version bigint, part int, speaker int, looks int, text string")
-    order = [F.col("conversation").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("version"), F.col("part")]
+    described = rows.mapInArrow(_described, f"{kinds}, version bigint, speaker int, single boolean, lines array<int>, text string")
+    order = [F.col("conversation").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("version")]
     spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = cut.repartitionByRange(spread, *order).sortWithinPartitions(*order)
+    placed = described.repartitionByRange(spread, *order).sortWithinPartitions(*order)
     placed = saved(placed.withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "conversation-turns")
 
     by_block = placed.groupBy("block")
     kind = rows.schema["conversation"].dataType.simpleString()
     blocks = by_block.applyInArrow(_counted, f"block int, first {kind}, last {kind}, speakers array<bigint>, counts array<double>")
     blocks = sorted((r.asDict() for r in blocks.collect()), key=lambda r: r["block"])  # a row per partition
-    counts = np.sum([b["counts"] for b in blocks], axis=0) if blocks else np.zeros(_SIZE * (1 + _SIZE + LOOKS))
+    counts = np.sum([b["counts"] for b in blocks], axis=0) if blocks else np.zeros(_SIZE * (1 + _SIZE + 2 * LOOKS))
     begins, follows, writes = np.split(counts, [_SIZE, _SIZE * (1 + _SIZE)])
     follows = follows.reshape(_SIZE, _SIZE)
     for left, right in zip([None, *blocks], blocks):
@@ -198,7 +298,7 @@ def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col
             begins[who] += 1
         elif who >= 0 and left["speakers"][1] >= 0:
             follows[left["speakers"][1], who] += 1
-    model = Model(begins, follows, writes.reshape(_SIZE, LOOKS))
+    model = Model(begins, follows, writes.reshape(2, _SIZE, LOOKS))
 
     scores = {r["block"]: r for r in by_block.applyInArrow(_edges(model), "block int, whole boolean, scores array<array<double>>").collect()}
     cuts = _cut_roles([b | {"whole": scores[b["block"]]["whole"], "scores": scores[b["block"]]["scores"]} for b in blocks])

@@ -81,6 +81,15 @@ def test_speakers_named_in_the_text(spark):
     assert chat_format.canonical_turns(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+@pytest.mark.parametrize("names", [("Q: ", "A: "), ("Ann Lee: ", "Tom: "), ("", "")])
+def test_transcripts_are_cut_into_turns(spark, names):
+    _, df = _conversations(spark)
+    said = ["why so? x", "because\n" + "of this " * 20 + "it is"] * 3  # made up too
+    text = "\n".join(names[k % 2] + x for k, x in enumerate(said))
+    out = chat_format.canonical_turns(df.union(spark.createDataFrame([(-1, 0, None, text)], df.schema))).where("conversation = -1").orderBy("place")
+    assert [(r.role, r.text) for r in out.collect()] == list(zip(["user", "assistant"] * 3, said))
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     base = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/odd"
     docs = spark.read.parquet(f"{base}/documents.parquet")
