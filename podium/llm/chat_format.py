@@ -13,7 +13,8 @@ conversation that goes on in the next partition, each part first gives its best
 it to every role at its end. These few numbers, a row per partition, are enough to fix the roles at the
 cuts, so a conversation of any length gets the roles that it would get in one piece.
 
-Defined results: rows that are equal in all four columns are one turn; a null turn number comes last;
+Defined results: rows that are equal in all four columns are one turn, but all stay if they have no turn
+number, as people repeat short answers; a null turn number comes last;
 rows without a conversation id are one conversation; a null text is an empty one. A row with a known role
 is a transcript only if its text begins with a name of that role; its first turn then has the role.
 """
@@ -92,8 +93,8 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             one = who >= 0 and not (named and SPEAKERS.get((named[1] or named[2]).lower()) == who)
             speaker.append(who), single.append(one), lines.append([looks(x) * _MARKS + PLAIN for x in text.split("\n")] if one else seen(text)[0])
         yield pa.record_batch(
-            [batch["conversation"], batch["turn"], batch["version"], pa.array(speaker, pa.int32()), pa.array(single, pa.bool_()), pa.array(lines, pa.list_(pa.int32())), batch["text"].fill_null("")],
-            ["conversation", "turn", "version", "speaker", "single", "lines", "text"],
+            [batch["conversation"], batch["turn"], batch["version"], batch["copy"], pa.array(speaker, pa.int32()), pa.array(single, pa.bool_()), pa.array(lines, pa.list_(pa.int32())), batch["text"].fill_null("")],
+            ["conversation", "turn", "version", "copy", "speaker", "single", "lines", "text"],
         )
 
 
@@ -276,11 +277,12 @@ def _decoded(model: Model, cuts: dict[int, tuple[int, int]]):
 
 def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """The turns of all conversations: ``conversation``, ``turn``, ``place`` (orders them all), ``role``, ``text`` and ``rendered``."""
-    rows = rows.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")).distinct()
+    rows = rows.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("copy", F.when(F.col("turn").isNull(), F.monotonically_increasing_id())).distinct()
     kinds = f"conversation {rows.schema['conversation'].dataType.simpleString()}, turn {rows.schema['turn'].dataType.simpleString()}"
     rows = rows.withColumn("version", F.xxhash64("role", "text"))
-    described = rows.mapInArrow(_described, f"{kinds}, version bigint, speaker int, single boolean, lines array<int>, text string")
-    order = [F.col("conversation").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("version")]
+    described = rows.mapInArrow(_described, f"{kinds}, version bigint, copy bigint, speaker int, single boolean, lines array<int>, text string")
+    order = [F.col("conversation").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("version"), F.col("copy")]
     spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = described.repartitionByRange(spread, *order).sortWithinPartitions(*order)
     placed = saved(placed.withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "conversation-turns")

@@ -81,6 +81,12 @@ def test_speakers_named_in_the_text(spark):
     assert chat_format.canonical_turns(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_repeated_turns_without_numbers_stay(spark):
+    rows = [(1, None, "user", "ok"), (1, None, "user", "ok"), (2, 0, "user", "ok"), (2, 0, "user", "ok")]  # made up too
+    out = chat_format.canonical_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert sorted(r.conversation for r in out.collect()) == [1, 1, 2]
+
+
 @pytest.mark.parametrize("names", [("Q: ", "A: "), ("Ann Lee: ", "Tom: "), ("", "")])
 def test_transcripts_are_cut_into_turns(spark, names):
     _, df = _conversations(spark)
