@@ -36,12 +36,13 @@ STEPS = 3
 REJECTED_SHARE = 1e-8
 
 #: Measures by name, in SQL, each with the smallest standard deviation assumed for it. Most clean text has
-#: no symbols or repeats at all, and a group's own spread of such a measure would be zero.
+#: no symbols or repeats at all, and a group's own spread of such a measure would be zero. Those of the
+#: repeats are small enough that a document can be rejected for one of these alone.
 MEASURES: dict[str, tuple[str, float]] = {
     "word_length": ("ln(word_chars / n_words)", 0.06),
     "symbols": ("ln(1 + 100 * n_symbols / word_chars)", 0.25),
-    "dup_lines": ("n_dup_lines / n_lines", 0.15),
-    "repeat_words": ("n_repeat_words / n_words", 0.1),
+    "dup_lines": ("n_dup_lines / n_lines", 0.1),
+    "repeat_words": ("n_repeat_words / n_words", 0.07),
 }
 _SIZE = len(MEASURES)
 _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
