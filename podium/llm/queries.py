@@ -76,10 +76,7 @@ def vocabulary_path() -> str:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the ids of its pieces, how many there are, and whether decoding them gives the text back."""
     vocabulary = sentencepiece_codec.read_vocabulary(vocabulary_path())
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
-    docs = docs.withColumn("ids", sentencepiece_codec.encoded(spark, vocabulary, F.col("text")))
-    restored = sentencepiece_codec.decoded(spark, vocabulary, F.col("ids")).eqNullSafe(F.col("text"))
-    return docs.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), restored.alias("restored"))
+    return sentencepiece_codec.with_ids(spark, vocabulary, read_table(spark, base, "documents"))
 
 
 def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -28,14 +28,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.bytetext import slices, texts_of
 
 MARK = "▁"
-#: Encoded words, and pairs of pieces, that a worker remembers. Frequent words come early and stay.
-REMEMBERED = 500_000
+#: Bytes of encoded words that a worker remembers. Frequent words come early and stay.
+REMEMBERED_BYTES = 48 << 20
+#: What a word takes in memory beside its text and ids.
+WORD_BYTES = 200
+#: Longer words rarely come again and aren't remembered.
+LONG_WORD = 64
+#: Pairs of pieces that a worker remembers.
+REMEMBERED_PAIRS = 150_000
 #: Text whose new words are sorted together.
 GROUP_BYTES = 4 << 20
 
@@ -96,6 +102,7 @@ class Encoder:
         self._marked_word = re.compile(f"{MARK}+[^{MARK}]*" if lines else f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
         self._joins: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._size = 0
 
     def _step(self, state: int, c: str) -> int:
         """The state after one more character."""
@@ -122,7 +129,7 @@ class Encoder:
         """Whether merging leaves these two pieces as they are; ``left`` is empty at the start of a word."""
         known = self._joins.get((left, right))
         if known is None:
-            if len(self._joins) > REMEMBERED:
+            if len(self._joins) >= REMEMBERED_PAIRS:
                 self._joins.clear()
             known = self._joins[left, right] = self._merged(left + right) == [x for x in (left, right) if x]
         return known
@@ -133,46 +140,58 @@ class Encoder:
             self._codes[piece] = np.array([self._byte_ids[b] for b in piece.encode()], np.int32).tobytes()
         return self._codes[piece]
 
-    def _last(self, pieces: tuple[str, ...], paths: list[tuple[float, str, bytes, int]]) -> str:
+    def _last(self, pieces: tuple[str, ...], last: list[str], scores: list[float]) -> str:
         """Which of the pieces that end at the next place is on the best path to it."""
         if self._bpe:  # exactly one piece is allowed
             for piece in pieces[:-1]:
-                if self._allowed(paths[-len(piece)][1], piece):
+                if self._allowed(last[-len(piece)], piece):
                     return piece
             return pieces[-1]
-        return max(pieces, key=lambda x: paths[-len(x)][0] + self._scores.get(x, self._unknown))
-
-    def learn(self, words: set[str]) -> None:
-        """Encodes the words that aren't known yet, sharing the work for common beginnings."""
-        # for each place in the word: score, last piece and ids of the best path to it, and the automaton's state
-        paths, before = [(0.0, "", b"", 0)], ""
-        for word in sorted(w for w in words if w not in self._words):
-            shared = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                shared += 1
-            del paths[shared + 1 :]
-            state = paths[-1][3]
+        return max(pieces, key=lambda x: scores[-len(x)] + self._scores.get(x, self._unknown))
+
+    def _spelt(self, last: list[str]) -> bytes:
+        """The ids of the best path to the last place, followed back from there."""
+        at, codes = len(last) - 1, []
+        while at:
+            codes.append(self._code(last[at]))
+            at -= len(last[at])
+        return b"".join(reversed(codes))
+
+    def learned(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of these words, sharing the work for common beginnings."""
+        # for each place in the word: the last piece of the best path to it, that path's score, and the automaton's state
+        last, scores, states = [""], [0.0], [0]
+        before, out = "", {}
+        for word in sorted(words):
+            shared = len(os.path.commonprefix((before, word)))
+            del last[shared + 1 :], scores[shared + 1 :], states[shared + 1 :]
+            state = states[-1]
             for c in word[shared:]:
                 state = self._step(state, c)
                 pieces = self._ends[state]
                 if c not in self._ids:
                     pieces += (c,)
-                piece = pieces[0] if len(pieces) == 1 else self._last(pieces, paths)
-                score, _, code, _ = paths[-len(piece)]
-                paths.append((score + self._scores.get(piece, self._unknown), piece, code + self._code(piece), state))
-            self._words[word] = paths[-1][2]
+                piece = pieces[0] if len(pieces) == 1 else self._last(pieces, last, scores)
+                scores.append(0.0 if self._bpe else scores[-len(piece)] + self._scores.get(piece, self._unknown))
+                last.append(piece)
+                states.append(state)
+            out[word] = self._spelt(last)
             before = word
+        return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The ids of each text."""
         words = [self._marked_word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        self.learn(set().union(*words))
+        new = self.learned(set().union(*words) - self._words.keys())
+        self._words.update(new)
         known = self._words.__getitem__
         out = [None if t is None else np.frombuffer(b"".join(map(known, w)), np.int32) for t, w in zip(texts, words)]
-        while len(self._words) > REMEMBERED:
-            self._words.popitem()  # the latest
+        for word, code in new.items():
+            size = WORD_BYTES + 2 * len(word) + len(code)
+            if len(word) > LONG_WORD or self._size + size > REMEMBERED_BYTES:
+                del self._words[word]
+            else:
+                self._size += size
         return out
 
 
@@ -194,17 +213,28 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
     return b"".join(map(pieces.__getitem__, known)).removeprefix(b" ").decode(errors="replace")
 
 
+def _lists(found: list[np.ndarray | None]) -> pa.Array:
+    """An Arrow column of lists, without a Python object per id."""
+    ends = np.cumsum([0, *(0 if x is None else len(x) for x in found)])
+    offsets = pa.array(ends, pa.int32(), mask=np.array([*(x is None for x in found), False]))
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *(x for x in found if x is not None)]))
+
+
 def encoded(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
-    """The ids of the pieces of each text."""
+    """A struct for each text: the ``ids`` of its pieces, and whether decoding them gives the text back (``restored``)."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def column(texts: pa.Array) -> pa.Array:
-        encoder, found = _encoder(shared.value), []
+        encoder, lists, restored = _encoder(shared.value), [], []
         for row, part in slices(texts_of(texts), GROUP_BYTES):
-            found += encoder.encode(texts.slice(row, len(part)).to_pylist())
-        return pa.array(found, pa.list_(pa.int32()))
+            values = texts.slice(row, len(part)).to_pylist()
+            found = encoder.encode(values)
+            restored += [t is None or decode(shared.value, ids) == t for t, ids in zip(values, found)]
+            lists.append(_lists(found))
+        ids = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
 
-    return F.arrow_udf(column, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(column, "ids array<int>, restored boolean").asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
@@ -216,3 +246,9 @@ def decoded(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
         return pa.array([None if x is None else decode(shared.value, x.to_numpy(zero_copy_only=False)) for x in values], pa.string())
 
     return F.arrow_udf(column, "string").asNondeterministic()(ids)
+
+
+def with_ids(spark: SparkSession, vocabulary: Vocabulary, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: its id, the ``ids`` of its text's pieces, ``n_tokens``, and whether they give the text back."""
+    out = docs.select(id_col, encoded(spark, vocabulary, F.col(text_col)).alias("found"))
+    return out.select(id_col, "found.ids", F.size("found.ids").cast("bigint").alias("n_tokens"), "found.restored")

@@ -5,7 +5,7 @@ shards take turns, each claiming the first free slot in its order, until all slo
 shard then has nearly the same number of slots. A row's key gives its slot by hash, and the slot its shard.
 
 Defined results: rows with equal keys share a shard; a row without a key is placed by its other
-columns, so that many such rows spread out.
+columns, so that many such rows spread out. A column that already has the name of the new one is replaced.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.tables import unused_name
+
 #: A prime number. The shares of the shards differ by about their number over this.
 SLOTS = 65537
 
@@ -43,12 +45,13 @@ def slot_table(shards: list[str], slots: int = SLOTS) -> list[str]:
 
 
 def placed(docs: DataFrame, shards: list[str], column: str = "shard", key: Column | str = "doc_id", slots: int = SLOTS) -> DataFrame:
-    """``docs`` with the new column ``column``, the name of each row's shard. The slot table, of fixed size, goes to every executor."""
+    """``docs`` with the name of each row's shard as ``column``. The slot table, of fixed size, goes to every executor."""
     key = F.col(key) if isinstance(key, str) else key
-    table = docs.sparkSession.createDataFrame(list(enumerate(slot_table(shards, slots))), f"`{column}_slot` int, `{column}` string")
+    slot, shard = (unused_name(docs, x) for x in ("slot", "shard_of_slot"))
+    table = docs.sparkSession.createDataFrame(list(enumerate(slot_table(shards, slots))), f"{slot} int, {shard} string")
     by = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
-    slot = F.pmod(by, F.lit(slots)).cast("int")
-    return docs.join(F.broadcast(table), slot == F.col(f"`{column}_slot`"), "left").drop(f"{column}_slot")
+    joined = docs.join(F.broadcast(table), F.pmod(by, F.lit(slots)).cast("int") == F.col(slot), "left")
+    return joined.withColumn(column, F.col(shard)).drop(slot, shard)
 
 
 def write_shards(docs: DataFrame, path: str, column: str = "shard", files: int = 1) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus import documents
-from podium.llm import chat_format
+from podium.llm import chat_format, sentencepiece_codec
 from podium.llm.queries import vocabulary_path
-from podium.llm.sentencepiece_codec import MARK, Encoder, Vocabulary, decode, decoded, encoded, read_vocabulary
+from podium.llm.sentencepiece_codec import MARK, Encoder, Vocabulary, decode, decoded, read_vocabulary, with_ids
 from podium.llm.tables import saved
 
 
@@ -22,11 +23,33 @@ def test_ids_equal_those_of_the_library(spark):
     vocabulary = read_vocabulary(vocabulary_path())
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path())
     df, rows = documents(spark)
-    out = df.withColumn("ids", encoded(spark, vocabulary, F.col("text"))).withColumn("back", decoded(spark, vocabulary, F.col("ids")))
+    out = with_ids(spark, vocabulary, df).withColumn("back", decoded(spark, vocabulary, F.col("ids")))
     got = {r.doc_id: r for r in out.collect()}
     for doc, text, *_ in rows:
         assert got[doc].ids == (None if text is None else model.encode(text))
-        assert got[doc].back == text
+        assert got[doc].back == text and got[doc].restored
+
+
+def test_long_text_without_spaces_takes_little_memory():
+    rng = random.Random(8)
+    text = "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(200_000))
+    encoder = Encoder(read_vocabulary(vocabulary_path()))
+    tracemalloc.start()
+    (ids,) = encoder.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_file=vocabulary_path()).encode(text)
+    assert peak < 100 << 20
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_BYTES", 10_000)
+    encoder = Encoder(read_vocabulary(vocabulary_path()))
+    texts = [f"word {i} of many" for i in range(500)]
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path())
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode(texts)] == model.encode(texts)
+    assert 10 < len(encoder._words) < 60
 
 
 def test_best_path_through_a_unigram_vocabulary():
