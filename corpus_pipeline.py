@@ -42,9 +42,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents as ids of a SentencePiece vocabulary, checked by decoding them."""
     vocabulary = sentencepiece_codec.read_vocabulary(vocabulary_path())
-    out = docs.select("doc_id", "text", sentencepiece_codec.encoded(spark, vocabulary, F.col("text")).alias("ids"))
-    restored = sentencepiece_codec.decoded(spark, vocabulary, F.col("ids")).eqNullSafe(F.col("text"))
-    return out.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), restored.alias("restored"))
+    return sentencepiece_codec.with_ids(spark, vocabulary, docs)
 
 
 STAGES = [
