@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from podium.llm import (
     sharding,
     simhash,
     substring_dedup,
+    token_alignment,
+    vector_codes,
 )
 from podium.llm.tables import read_table
 from podium.workspace import work_dir
@@ -79,6 +82,22 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     return sentencepiece_codec.with_ids(spark, vocabulary, read_table(spark, base, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, how a byte-level vocabulary and one of pieces cut its text, and how usual the links between their tokens are."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    digest = lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+    found = token_alignment.alignments(read_table(spark, base, "documents"), byte_level, vocabulary_path(), kept=digest)
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Per vector, its code of 16 bytes, the error of that, the errors of its label together, and a digest of the codebooks."""
+    rows = vector_codes.usable(read_table(spark, base, "embeddings"))
+    books = vector_codes.codebooks(rows)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.coded(rows, books).select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """Per document, how many credentials of each common kind it holds, and where all of them stand."""
     found = secret_scan.scanned(read_table(spark, base, "documents"), work_dir(spark, "secret-ledger"))
