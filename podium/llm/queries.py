@@ -13,6 +13,7 @@ from podium.llm import (
     decontamination,
     license_scan,
     line_dedup,
+    quality_classifier,
     quality_rules,
     secret_scan,
     sentencepiece_codec,
@@ -98,6 +99,19 @@ def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vector_codes.coded(rows, books).select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
+#: Documents that score less are taken for bad ones.
+GOOD_SCORE = 0.3
+
+
+def scored_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the chance that its text is a good one. A fifth of the labels is held out to judge the scores by."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_classifier.trained(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_classifier.score(docs, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
 def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
     """Per document, how many credentials of each common kind it holds, and where all of them stand."""
     found = secret_scan.scanned(read_table(spark, base, "documents"), work_dir(spark, "secret-ledger"))
