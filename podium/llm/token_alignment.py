@@ -37,6 +37,8 @@ from podium.llm.tables import joined_to_groups, saved
 
 #: Pairs of ids whose counts go to every executor, at 16 bytes each.
 FREQUENT_PAIRS = 1 << 19
+#: Links that a task looks up together.
+LINKS_AT_ONCE = 1 << 19
 #: How byte-level vocabularies split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The quick encoder's pattern search runs out of stack on longer white space.
@@ -201,25 +203,33 @@ def _frequent(pairs: DataFrame, limit: int) -> tuple[int, bool]:
     return least, True
 
 
+def _portions(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose lists in this column hold up to ``LINKS_AT_ONCE`` values together; a longer list goes alone."""
+    ends, row = np.cumsum(batch[column].value_lengths().to_numpy()), 0
+    while row < len(batch):
+        end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + LINKS_AT_ONCE, "right")))
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def _measured(texts: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
     """``texts`` with ``n_links``, ``n_best`` and ``count_sum`` in place of their links."""
     least, all_of_them = _frequent(pairs, limit)
     table = pairs.where(F.col("n") >= least).toArrow().sort_by("pair")  # no more than the limit
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "n", "best")))
+    end = np.iinfo(np.int64).max  # no pair, so that every search ends at an entry
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(np.append(table[c].to_numpy(), x) for c, x in (("pair", end), ("n", 0), ("best", False))))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in _portions(whole, "links")):
             lists = batch["links"]
             links, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-            at = np.minimum(np.searchsorted(pair, links), max(0, len(pair) - 1))
-            known = pair[at] == links if len(pair) else np.zeros(len(links), bool)
             cuts = np.cumsum([0, *sizes])
             per_text = lambda x: np.diff(np.append(0, np.cumsum(x))[cuts])
-            count = np.where(known, n[at], 0) if len(pair) else np.zeros(len(links), np.int64)
-            top = known & best[at] if len(pair) else known
+            at = np.searchsorted(pair, links)
+            known = pair[at] == links
             rest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~known))[cuts], pa.int32()), pa.array(links[~known]))
-            columns = [pa.array(sizes, pa.int64()), pa.array(per_text(top), pa.int64()), pa.array(per_text(count), pa.int64()), rest]
+            columns = [pa.array(sizes, pa.int64()), *(pa.array(per_text(np.where(known, x[at], 0)), pa.int64()) for x in (best, n)), rest]
             yield pa.record_batch([*(batch[c] for c in own), *columns], [*own, "n_links", "n_best", "count_sum", "rest"])
 
     own = [c for c in texts.columns if c != "links"]

@@ -52,7 +52,8 @@ def _plain(texts: dict[int, str | None]) -> dict[int, tuple]:
 
 
 @pytest.mark.parametrize("frequent", [token_alignment.FREQUENT_PAIRS, 40, 0])
-def test_alignments_equal_a_plain_version(spark, frequent):
+def test_alignments_equal_a_plain_version(spark, frequent, monkeypatch):
+    monkeypatch.setattr(token_alignment, "LINKS_AT_ONCE", 500)
     _, rows = documents(spark, 60)
     texts = [t for _, t, *_ in rows if t is None or len(t) < 3000]
     # texts made up to hold special tokens, marks and characters that few vocabularies have
