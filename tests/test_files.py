@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import re
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from brute_result_files import judge
@@ -26,6 +29,54 @@ def test_raw_csv_dialect(spark):
     assert [tuple(r) for r in got] == [(1, 'Ada "Ace" Lane', None), (2, "Bo; Jr", 9.0), (3, "Cy, II", 10.0)]
 
 
+HEADINGS = "ID;Name;Sex;Age;Height;Weight;Team;NOC;Country;Games;Year;Season;City;Sport;Event;Medal".split(";")
+
+
+def _write_made_up_file(path, headings, values, sep=";"):
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        out = csv.writer(f, delimiter=sep, lineterminator="\n")
+        out.writerow(headings)
+        out.writerows([v.get(h, "x") for h in headings] for v in values)
+
+
+def _made_up_person(number):
+    text = ["F", "20.5", "170", "60", "T;1", "AAA", "Åland", "2000 Summer", "2000", "Summer", "X", "Swim", 'Swim "100m"', "Gold"]
+    return dict(zip(HEADINGS, [str(number), f"Ann\nLee {number}", *text]))
+
+
+def test_files_with_different_column_orders_load_together(spark):
+    folder = tempfile.mkdtemp(prefix="podium csv %20 [1] ")
+    _write_made_up_file(f"{folder}/a b%20[2].csv", HEADINGS, map(_made_up_person, range(3)))
+    _write_made_up_file(f"{folder}/b.csv", ["Notes", *reversed(HEADINGS)], map(_made_up_person, range(3, 5)))
+    _write_made_up_file(f"{folder}/c.csv", HEADINGS, [])
+    open(f"{folder}/d.csv", "w").close()
+    got = read_clean_csv(spark, re.sub(r"([\[\]])", r"\\\1", folder)).orderBy("athlete_id").collect()
+    assert [r.athlete_id for r in got] == list(range(5))
+    for r in got:
+        person = _made_up_person(r.athlete_id)
+        assert (r.name, r.team, r.country, r.event, r.medal) == tuple(person[h] for h in ("Name", "Team", "Country", "Event", "Medal"))
+        assert (r.age, r.height, r.weight, r.year) == (20.5, 170.0, 60.0, 2000)
+
+
+def test_missing_headings_are_named(spark):
+    folder = tempfile.mkdtemp(prefix="podium-csv-")
+    _write_made_up_file(f"{folder}/whole.csv", HEADINGS, [_made_up_person(1)])
+    _write_made_up_file(f"{folder}/cut.csv", [h for h in HEADINGS if h != "Season"], [_made_up_person(2)])
+    with pytest.raises(ValueError, match="cut.csv has no column headed Season"):
+        read_clean_csv(spark, folder)
+    _write_made_up_file(f"{folder}/cut.csv", [*HEADINGS, "name"], [])
+    with pytest.raises(ValueError, match="several columns headed Name"):
+        read_clean_csv(spark, folder)
+
+
+def test_raw_files_of_both_layouts_load_together(spark):
+    folder = tempfile.mkdtemp(prefix="podium-csv-")
+    _write_made_up_file(f"{folder}/a.csv", HEADINGS, [_made_up_person(1)], ",")
+    _write_made_up_file(f"{folder}/b.csv", [h for h in reversed(HEADINGS) if h != "Country"], [_made_up_person(2)], ",")
+    got = read_raw_csv(spark, folder).orderBy("athlete_id").collect()
+    assert [(r.athlete_id, r.country, r.city) for r in got] == [(1, "Åland", "X"), (2, None, "X")]
+
+
 def test_clean_csv_round_trip_keeps_awkward_text(spark):
     # Made-up names with separators, quotes, line breaks and non-ASCII letters.
     names = ['Ann "Ace" O\'Neil', "Bo; Jr", "Cy, II", "Dörte Ñúñez", "Line\nBreak", "", None]
