@@ -3,6 +3,9 @@
 These are thin bindings of the report and cleaning functions to the Parquet tables found in
 a folder (``entries.parquet``, ``committees.parquet``, ``result_lines.parquet``,
 ``medal_revisions.parquet``). The DataFrames are lazy; the caller decides when to run them.
+
+Jobs that write take an ``output`` folder. Each run there replaces the result of the one before for
+readers; without a folder the result goes to a new one in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -303,16 +306,16 @@ def cleaning_profile(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.cleaning_profile(_entries(spark, base))
 
 
-def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
+def export_clean_csv(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write the clean table as ';' text into a fresh folder of the session's work area and read it back."""
-    return cleaning.export_clean_csv(spark, _entries(spark, base), work_dir(spark, "clean_csv"))
+    return cleaning.export_clean_csv(spark, _entries(spark, base), output or work_dir(spark, "clean_csv"))
 
 
 # Medal decisions
-def apply_medal_revisions(spark: SparkSession, base: str) -> DataFrame:
+def apply_medal_revisions(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Apply the medal decisions and save the result as a new version of the entry table."""
     revised = revisions.apply_medal_revisions(_entries(spark, base), read_medal_revisions(spark, base))
-    return replaced(revised, work_dir(spark, "revised-entries"))
+    return replaced(revised, output or work_dir(spark, "revised-entries"))
 
 
 def revision_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -344,9 +347,9 @@ def delivery_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.delivery_conflicts(_entries(spark, base), ingest_result_files(spark, base))
 
 
-def refresh_entries(spark: SparkSession, base: str) -> DataFrame:
+def refresh_entries(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Take in all deliveries and medal decisions; saves the new entry table, and the invalid lines beside it."""
-    root = work_dir(spark, "refresh")
+    root = output or work_dir(spark, "refresh")
     judged = replaced(result_files.judge_lines(read_result_lines(spark, base)), f"{root}/judged")
     replaced(judged.where("reason is not null").select("file_name", "line_no", "line", "reason"), f"{root}/quarantine")
     new = deliveries.refresh_entries(_entries(spark, base), read_committees(spark, base), judged, read_medal_revisions(spark, base))

@@ -84,9 +84,9 @@ def run_report_suite(spark: SparkSession, base: str) -> DataFrame:
     return all_reports(read_entries(spark, base))
 
 
-def publish_reports(spark: SparkSession, base: str) -> DataFrame:
+def publish_reports(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Clean the entries once, save them, and write each report over the saved table; lists the reports with their rows."""
-    root = work_dir(spark, "published")
+    root = output or work_dir(spark, "published")
     clean = replaced(cleaning.clean_entries(read_entries(spark, base)), f"{root}/clean_entries")
     published = []
     for n, name, df in report_tables(clean):

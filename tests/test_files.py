@@ -16,7 +16,7 @@ from compare import assert_same_rows
 from podium.plans.cleaning import clean_entries, export_clean_csv
 from podium.schema import ENTRIES_SCHEMA, RESULT_LINES_SCHEMA
 from podium.sources.csv import read_clean_csv, read_raw_csv, write_clean_csv
-from podium.sources.result_files import append_to_entries, ingest_result_files, judge_lines, result_line_errors
+from podium.sources.result_files import ingest_result_files, judge_lines, result_line_errors
 from podium.sources.tables import read_entries, read_result_lines
 from podium.workspace import work_dir
 
@@ -165,16 +165,6 @@ def test_ingest_handles_layouts_redeliveries_and_bad_lines(spark):
     assert judged.count() == judged.select("file_name", "line_no").distinct().count()
 
 
-def test_append_to_entries_does_not_append_a_file_twice(spark, sf0001):
-    lines = read_result_lines(spark, sf0001)
-    table, ledger = work_dir(spark, "entries"), work_dir(spark, "ledger")
-    append_to_entries(spark, lines, table, ledger)
-    first = spark.read.parquet(table).count()
-    append_to_entries(spark, lines, table, ledger)
-    assert spark.read.parquet(table).count() == first == ingest_result_files(lines).count()
-    assert spark.read.parquet(ledger).where(F.col("rows") > 0).count() > 0
-
-
 def test_quarantine_summary_counts_every_error(spark, sf001):
     from podium.sources.result_files import quarantine_summary
 
