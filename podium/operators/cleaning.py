@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.schema import DEFAULT_COUNTRY, MEASURES, MISSING_TOKEN, NAN_TOKEN, NO_MEDAL
+from podium.sources.versioned import replaced
+from podium.workspace import work_dir
 
 # Groups used by hierarchical imputation, from the finest to the coarsest.
 IMPUTATION_LEVELS: list[tuple[str, ...]] = [
@@ -72,58 +74,51 @@ def fill_global_mean(df: DataFrame, cols: Sequence[str] = tuple(MEASURES)) -> Da
     return df.withColumns({c: F.coalesce(F.col(c), df.select(F.avg(c)).scalar()) for c in cols})
 
 
-def _level_fill(summary: DataFrame, c: str, level: tuple[str, ...], step: int) -> DataFrame:
-    """One imputation level on the group summary of column ``c``."""
-    s, n, m, fill = f"{c}__s", f"{c}__n", f"{c}__m", f"{c}__fill"
-    w = Window.partitionBy(*[f"__k_{k}" for k in level])
-    keys_ok = F.lit(True)
-    for k in level:
-        keys_ok = keys_ok & F.col(f"__k_{k}").isNotNull()
-    total = F.sum(n).over(w)
-    mean = F.try_divide(F.sum(s).over(w), total.cast("double"))
-    new = f"__new{step}"
-    summary = summary.withColumn(
-        new, F.when(keys_ok & (F.col(m) > 0) & (total > 0), F.bround(mean, 0))
-    )
-    return summary.withColumns(
-        {
-            s: F.col(s) + F.coalesce(F.col(m) * F.col(new), F.lit(0.0)),
-            n: F.col(n) + F.when(F.col(new).isNotNull(), F.col(m)).otherwise(F.lit(0)),
-            m: F.when(F.col(new).isNotNull(), F.lit(0)).otherwise(F.col(m)),
-            fill: F.coalesce(F.col(fill), F.col(new)),
-        }
-    ).drop(new)
+def _sums(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+    """Sum, observed and missing values of each column, from rows or from the sums of smaller groups."""
+    if f"{cols[0]}__s" in df.columns:
+        return [F.sum(f"{c}{part}").alias(f"{c}{part}") for c in cols for part in ("__s", "__n", "__m")]
+    return [
+        x
+        for c in cols
+        for x in (
+            F.coalesce(F.sum(F.col(c).cast("double")), F.lit(0.0)).alias(f"{c}__s"),
+            F.count(c).alias(f"{c}__n"),
+            F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__m"),
+        )
+    ]
 
 
-def hierarchical_fill_values(
-    df: DataFrame, cols: Sequence[str], levels: Sequence[tuple[str, ...]] = IMPUTATION_LEVELS
-) -> DataFrame:
-    """Per finest group, the value that fills each column's nulls, with the running sums after all levels.
+def _mean(c: str) -> Column:
+    return F.try_divide(F.col(f"{c}__s"), F.col(f"{c}__n").cast("double"))
+
 
-    The input is aggregated once to one row per finest group (sum, observed and missing
-    counts); the levels then run as windows over that summary, which is bounded by the
-    number of groups, not by the number of rows. A later level sees the values filled by
-    the earlier ones, because filled groups add ``missing * fill`` to their running sum.
+def _rolled_up(summary: DataFrame, cols: Sequence[str], levels: Sequence[tuple[str, ...]]) -> tuple[list[DataFrame], DataFrame]:
+    """The fill values of each level, and the sums that remain after the last.
+
+    Each level adds up the groups of the one before, which count the values they filled as observed.
     """
-    keys = list(levels[0])
-    aggs = []
-    for c in cols:
-        aggs += [
-            F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}__s"),
-            F.count(c).alias(f"{c}__n"),
-            F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__m"),
-        ]
-    summary = df.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(*aggs)
-    # Levels are nested groups; partitioning the summary once by the keys all but the last
-    # level share lets those windows run without another shuffle.
-    shared = [k for k in keys if all(k in level for level in levels[:-1])]
-    if shared:
-        summary = summary.repartition(*[F.col(f"__k_{k}") for k in shared])
-    summary = summary.withColumns({f"{c}__fill": F.lit(None).cast("double") for c in cols})
-    for step, level in enumerate(levels):
+    fills = []
+    for level in levels:
+        groups = summary.groupBy(*level).agg(*_sums(summary, cols))
         for c in cols:
-            summary = _level_fill(summary, c, level, step)
-    return summary
+            fill = F.when((F.col(f"{c}__m") > 0) & (F.col(f"{c}__n") > 0), F.bround(_mean(c), 0))
+            for key in level:
+                fill = F.when(F.col(key).isNotNull(), fill)
+            groups = groups.withColumn(f"{c}__fill", fill)
+        fills.append(groups.select(*level, *(f"{c}__fill" for c in cols)))
+        filled = {c: F.when(F.col(f"{c}__fill").isNotNull(), F.col(f"{c}__m")).otherwise(0) for c in cols}
+        sums = [
+            x
+            for c in cols
+            for x in (
+                (F.col(f"{c}__s") + filled[c] * F.coalesce(f"{c}__fill", F.lit(0.0))).alias(f"{c}__s"),
+                (F.col(f"{c}__n") + filled[c]).alias(f"{c}__n"),
+                (F.col(f"{c}__m") - filled[c]).alias(f"{c}__m"),
+            )
+        ]
+        summary = groups.select(*level, *sums)
+    return fills, summary
 
 
 def fill_hierarchical_mean(
@@ -131,25 +126,32 @@ def fill_hierarchical_mean(
     cols: Sequence[str] = ("height", "weight"),
     levels: Sequence[tuple[str, ...]] = IMPUTATION_LEVELS,
     global_fallback: bool = False,
+    mean_only: Sequence[str] = (),
 ) -> DataFrame:
     """Fill nulls of ``cols`` with rounded (half to even) group means over ever coarser groups.
 
-    A row whose key is null at a level is skipped at that level. With ``global_fallback``
-    values still null after the last level take the column's mean over the values as they
-    then stand; without it they stay null. Observed values never change.
+    Each level sees the values that the levels before it filled. A row whose key is null at a level is
+    skipped at that level. With ``global_fallback`` values still null after the last level take the
+    column's mean over the values as they then stand; without it they stay null. Columns in
+    ``mean_only`` are filled with their mean at once. Observed values never change.
+
+    ``df`` is read twice: for one row of sums per finest group, which is saved and gives the fill
+    values of all levels and the means, and to fill its rows. ``levels`` must be nested groups.
     """
     keys = list(levels[0])
-    summary = hierarchical_fill_values(df, cols, levels)
-    fills = summary.select(*[f"__k_{k}" for k in keys], *[f"{c}__fill" for c in cols])
-    cond = [df[k].eqNullSafe(fills[f"__k_{k}"]) for k in keys]
-    joined = df.join(fills, cond, "left")
-    out = {}
-    for c in cols:
-        value = F.coalesce(F.col(c), F.col(f"{c}__fill"))
-        if global_fallback:
-            overall = summary.select(F.try_divide(F.sum(f"{c}__s"), F.sum(f"{c}__n").cast("double"))).scalar()
-            value = F.coalesce(value, overall)
-        out[c] = value
+    every = [*cols, *mean_only]
+    summary = replaced(df.groupBy(*keys).agg(*_sums(df, every)), work_dir(df.sparkSession, "group-sums"))
+    fills, rest = _rolled_up(summary, cols, levels)
+    found = summary.select(*keys)
+    for number, (level, values) in enumerate(zip(levels, fills)):
+        found = found.join(values.withColumnsRenamed({f"{c}__fill": f"{c}__{number}" for c in cols}), list(level), "left")
+    value = lambda c: F.coalesce(*(F.col(f"{c}__{number}") for number in range(len(levels))))
+    found = found.select(*(F.col(k).alias(f"__k_{k}") for k in keys), *(value(c).alias(f"{c}__fill") for c in cols))
+
+    joined = df.join(found, [df[k].eqNullSafe(found[f"__k_{k}"]) for k in keys], "left")
+    overall = lambda sums, c: sums.agg(*_sums(sums, [c])).select(_mean(c)).scalar()
+    out = {c: F.coalesce(F.col(c), F.col(f"{c}__fill"), *([overall(rest, c)] if global_fallback else [])) for c in cols}
+    out |= {c: F.coalesce(F.col(c), overall(summary, c)) for c in mean_only}
     return joined.withColumns(out).select(*df.columns)
 
 
@@ -165,6 +167,5 @@ def clean(df: DataFrame, strategy: str = "global") -> DataFrame:
     if strategy == "global":
         return fill_global_mean(df, MEASURES)
     if strategy == "hierarchical":
-        df = fill_hierarchical_mean(df, ("height", "weight"), global_fallback=True)
-        return fill_global_mean(df, ["age"])
+        return fill_hierarchical_mean(df, ("height", "weight"), global_fallback=True, mean_only=["age"])
     raise ValueError(f"unknown cleaning strategy: {strategy!r}")

@@ -1,8 +1,7 @@
 """Athlete reports: careers, many-sport athletes, age extremes, profiles, namesakes and hosts.
 
-Leaderboards that report a list (years, sports) first rank on a count and only then build
-the lists, for the k winners alone: the winners are a k-row table, so joining them back as
-a broadcast semi join has a size bound set by k, not by the data.
+Leaderboards that report a list (years, sports) rank on the size of the lists themselves. These
+hold distinct values only, and there are few Games and sports, so the entries are read once.
 """
 
 from __future__ import annotations
@@ -16,11 +15,20 @@ from podium.plans.medals import TOP_GOLD_SQL, top_gold
 from podium.schema import ENTRY_COLUMNS
 
 
-def _lists_for(pairs: DataFrame, keys: DataFrame, key: str, value: str, list_name: str, size_name: str) -> DataFrame:
-    """For the keys in a small ``keys`` table, the sorted distinct values of ``value`` per ``key``."""
-    chosen = pairs.join(F.broadcast(keys.select(key)), key, "left_semi")
-    lists = chosen.groupBy(key).agg(sorted_distinct(value).alias(list_name))
-    return lists.select(key, list_size(F.col(list_name)).alias(size_name), list_name)
+def _most_values(entries: DataFrame, key: str, value: str, k: int, *with_columns: str) -> DataFrame:
+    """The k keys with the most distinct values, and what they hold: structs of a value and the other columns.
+
+    Repeats go first, so that what is collected per key is no more than its different values.
+    """
+    held = entries.where(F.col(value).isNotNull()).select(key, value, *with_columns).distinct()
+    groups = held.groupBy(key).agg(F.collect_list(F.struct(value, *with_columns)).alias("held"))
+    return top_k(groups.withColumn("n", F.size(F.array_distinct(F.col("held")[value]))), "n", k, [key])
+
+
+def _top_with_lists(entries: DataFrame, key: str, value: str, k: int, list_name: str, size_name: str) -> DataFrame:
+    """The k keys with the most distinct values, with these in order."""
+    winners = _most_values(entries, key, value, k).withColumn(list_name, F.array_sort(F.col("held")[value]))
+    return sort_small(winners.select(key, list_size(F.col(list_name)).alias(size_name), list_name), F.col(size_name).desc(), key)
 
 
 def _top_by_distinct(entries: DataFrame, key: str, value: str, k: int) -> DataFrame:
@@ -37,9 +45,7 @@ def longest_careers(entries: DataFrame, k: int = 10, rank_by: str = "name") -> D
     """
     if rank_by == "athlete_id":
         return longest_careers_by_id(entries, k)
-    winners = _top_by_distinct(entries, "name", "year", k)
-    out = _lists_for(entries.select("name", "year"), winners, "name", "year", "years", "total_years")
-    return sort_small(out, F.col("total_years").desc(), "name")
+    return _top_with_lists(entries, "name", "year", k, "years", "total_years")
 
 
 LONGEST_CAREERS_SQL = """
@@ -49,8 +55,7 @@ FROM entries GROUP BY name ORDER BY total_years DESC, name LIMIT 10
 
 
 def _chosen_ids_by_name(entries: DataFrame, value: str, k: int, list_name: str, size_name: str) -> DataFrame:
-    ids = _top_by_distinct(entries, "athlete_id", value, k)
-    rows = entries.select("athlete_id", "name", value).join(F.broadcast(ids.select("athlete_id")), "athlete_id", "left_semi")
+    rows = _most_values(entries, "athlete_id", value, k, "name").select(F.inline("held"))
     lists = rows.groupBy("name").agg(sorted_distinct(value).alias(list_name))
     return lists.select("name", list_size(F.col(list_name)).alias(size_name), list_name)
 
@@ -96,9 +101,7 @@ GROUP BY name
 
 def most_sports_by_name(entries: DataFrame, k: int = 10) -> DataFrame:
     """The k names with most distinct sports, with the sports. Namesakes merge."""
-    winners = _top_by_distinct(entries, "name", "sport", k)
-    out = _lists_for(entries.select("name", "sport"), winners, "name", "sport", "sports", "total_sports")
-    return sort_small(out, F.col("total_sports").desc(), "name")
+    return _top_with_lists(entries, "name", "sport", k, "sports", "total_sports")
 
 
 MOST_SPORTS_BY_NAME_SQL = """
@@ -244,9 +247,7 @@ HAVING count(DISTINCT name) > 1 OR count(DISTINCT sex) > 1 OR count(DISTINCT noc
 
 def top_hosts(entries: DataFrame, k: int = 5) -> DataFrame:
     """The k cities that hosted in the most distinct years, with those years."""
-    winners = _top_by_distinct(entries, "city", "year", k)
-    out = _lists_for(entries.select("city", "year"), winners, "city", "year", "years", "times_hosted")
-    return sort_small(out, F.col("times_hosted").desc(), "city")
+    return _top_with_lists(entries, "city", "year", k, "years", "times_hosted")
 
 
 TOP_HOSTS_SQL = """

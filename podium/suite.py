@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.columns import holds_medal
 from podium.plans import athletes, cleaning, medals, participation, physique, programme
 from podium.sources.csv import read_clean_csv
 from podium.sources.tables import read_entries
@@ -61,10 +62,31 @@ REPORTS: dict[int, list[tuple[str, Report]]] = {
 }
 
 
+# Smaller tables with all that several reports need: which rows, and which reports read them in place of the entries.
+SHARED: dict[str, tuple[Report, set[int]]] = {
+    "medal-rows": (
+        lambda entries: entries.where(holds_medal("medal")).select("name", "country", "games", "season", "year", "sport", "medal"),
+        {1, 2, 3, 4, 12, 13, 21},
+    ),
+    "participations": (
+        lambda entries: entries.select("athlete_id", "name", "country", "season", "year", "sport").distinct(),
+        {7, 8, 9, 10, 14, 16},
+    ),
+    "programme": (lambda entries: entries.select("season", "year", "city", "sport", "event").distinct(), {19, 22, 23}),
+}
+
+
 def report_tables(entries: DataFrame, numbers: list[int] | None = None) -> list[tuple[int, str, DataFrame]]:
-    """The tables of the chosen numbered reports (all when ``numbers`` is empty), as lazy DataFrames."""
+    """The tables of the chosen numbered reports (all when ``numbers`` is empty).
+
+    What several of them need from the entries is saved once and read by all of these.
+    """
     chosen = numbers or sorted(REPORTS)
-    return [(n, name, fn(entries)) for n in chosen for name, fn in REPORTS[n]]
+    sources = {}
+    for name, (rows, readers) in SHARED.items():
+        if len(wanted := readers & set(chosen)) > 1:
+            sources |= dict.fromkeys(wanted, replaced(rows(entries), work_dir(entries.sparkSession, name)))
+    return [(n, name, fn(sources.get(n, entries))) for n in chosen for name, fn in REPORTS[n]]
 
 
 def all_reports(entries: DataFrame, numbers: list[int] | None = None) -> DataFrame:
@@ -80,8 +102,8 @@ def all_reports(entries: DataFrame, numbers: list[int] | None = None) -> DataFra
 
 
 def run_report_suite(spark: SparkSession, base: str) -> DataFrame:
-    """All 23 reports over the entry table in ``base``, as one table of JSON rows."""
-    return all_reports(read_entries(spark, base))
+    """All 23 reports over the clean form of the entries in ``base``, as one table of JSON rows."""
+    return all_reports(cleaning.clean_entries(read_entries(spark, base)))
 
 
 def publish_reports(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

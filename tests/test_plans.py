@@ -7,11 +7,17 @@ import io
 
 import pytest
 
-from podium import jobs
+from podium import jobs, suite
+from podium.sources.tables import read_entries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
+def reads_of_entries(df) -> int:
+    """How often the physical plan scans the entry table."""
+    return plan_text(df).split("== Physical Plan ==")[1].count("/entries.parquet]")
+
+
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -57,3 +63,20 @@ def test_season_ranking_is_partitioned_by_season(spark, sf0001):
 def test_table_mean_is_a_scalar_subquery(spark, sf0001):
     text = plan_text(jobs.fill_global_mean(spark, sf0001))
     assert "Subquery" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [jobs.longest_careers, jobs.most_sports, jobs.top_hosts, jobs.longest_careers_by_id], ids=lambda f: f.__name__)
+def test_leaderboards_with_lists_read_the_entries_once(spark, sf0001, job):
+    assert reads_of_entries(job(spark, sf0001)) == 1
+
+
+def test_hierarchical_cleaning_reads_the_entries_once_more_after_its_summary(spark, sf0001):
+    cleaned = jobs.clean_entries_hierarchical(spark, sf0001)
+    assert reads_of_entries(cleaned) == 1
+    assert "Window" not in plan_text(cleaned)
+
+
+def test_reports_with_a_shared_table_do_not_read_the_entries(spark, sf0001):
+    shared = set().union(*(readers for _, readers in suite.SHARED.values()))
+    reads = {(number, name): reads_of_entries(df) for number, name, df in suite.report_tables(read_entries(spark, sf0001))}
+    assert len(shared) == 16 and not any(n for (number, _), n in reads.items() if number in shared)

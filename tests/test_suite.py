@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from compare import assert_same_rows
 from podium import suite
-from podium.sources.versioned import current_version
+from podium.plans.cleaning import clean_entries
+from podium.sources.versioned import current_version, replaced
 from podium.sources.tables import read_entries
 from podium.workspace import work_dir
 
@@ -21,3 +23,10 @@ def test_command_line_writes_chosen_reports(spark, sf0001):
     top = spark.read.parquet(current_version(spark, f"{out}/13_top_gold"))
     assert top.count() == 10 and top.columns == ["name", "gold"]
     assert spark.read.parquet(current_version(spark, f"{out}/20_physique_by_decade")).count() > 0
+
+
+def test_shared_tables_change_no_report(spark, odd):
+    clean = replaced(clean_entries(read_entries(spark, odd)), work_dir(spark, "clean"))
+    for number, name, df in suite.report_tables(clean):
+        alone = dict(suite.REPORTS[number])[name](clean)
+        assert_same_rows(df.toPandas(), alone.toPandas(), name)
