@@ -22,7 +22,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,7 @@ class ByteLevelCoder:
     """A byte-level vocabulary, from the content of a ``tokenizers`` file. A space is put before each text."""
 
     def __init__(self, content: bytes):
-        self._plain = Tokenizer.from_str(content.decode())
-        self._plain.encode_special_tokens = True
+        self._content = content
         model = json.loads(content)["model"]
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in visible}
@@ -65,6 +64,13 @@ class ByteLevelCoder:
         in_order = [vocabulary[m] for m in merged] == list(range(256, 256 + len(merged)))
         self._quick = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}) if in_order else None
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """The whole tokenizer, which takes much memory and is seldom needed."""
+        tokenizer = Tokenizer.from_str(self._content.decode())
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         return [self._ids(" " + text) for text in texts]
