@@ -256,6 +256,10 @@ def winter_diversity(spark: SparkSession, base: str) -> DataFrame:
     return programme.winter_diversity(_entries(spark, base))
 
 
+def event_programme(spark: SparkSession, base: str) -> DataFrame:
+    return programme.event_programme(_entries(spark, base))
+
+
 def edition_summary(spark: SparkSession, base: str) -> DataFrame:
     return programme.edition_summary(_entries(spark, base))
 
@@ -322,6 +326,10 @@ def revision_audit(spark: SparkSession, base: str) -> DataFrame:
     return revisions.revision_audit(_entries(spark, base), read_medal_revisions(spark, base))
 
 
+def medal_count_history(spark: SparkSession, base: str) -> DataFrame:
+    return revisions.medal_count_history(_entries(spark, base), read_medal_revisions(spark, base))
+
+
 def medal_table_revised(spark: SparkSession, base: str) -> DataFrame:
     return revisions.medal_table_revised(_entries(spark, base), read_medal_revisions(spark, base))
 

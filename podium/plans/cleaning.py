@@ -7,6 +7,7 @@ replaces earlier output for readers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from podium.operators.cleaning import (
     null_profile,
 )
 from podium.schema import ENTRIES_SCHEMA, ENTRY_COLUMNS, MEASURES
-from podium.sources.csv import read_clean_csv, write_clean_csv
-from podium.sources.versioned import write_version
+from podium.plans.quality import DERIVE_COUNTRY_SQL, derive_country
+from podium.sources.csv import read_clean_csv, read_raw_csv, write_clean_csv
+from podium.sources.versioned import replaced, write_version
 
 _STRING_COLUMNS = [f.name for f in ENTRIES_SCHEMA.fields if f.dataType.typeName() == "string"]
 
@@ -63,6 +65,21 @@ def export_clean_csv(spark: SparkSession, entries: DataFrame, output_path: str)
     return read_clean_csv(spark, output_path)
 
 
+def build_clean_dataset(spark: SparkSession, raw_files: str | Sequence[str], committees: DataFrame, output_path: str) -> DataFrame:
+    """From raw ',' files without countries to the saved clean dataset that the reports start from.
+
+    Countries come from the committee list. The clean table is written as ';' text under ``output_path``/clean,
+    replacing earlier output, and the missing-value percentages before and after beside it
+    (``output_path``/profile). Returns the clean table as read back.
+    """
+    required = [c for c in ENTRY_COLUMNS if c != "country"]
+    raw = read_raw_csv(spark, raw_files, required=required, trimmed=False)
+    entries = replaced(derive_country(raw, committees), f"{output_path}/raw")  # parsed once, for the means and the rows
+    write_clean_csv(clean_entries(entries), f"{output_path}/clean")
+    replaced(cleaning_profile(entries), f"{output_path}/profile")
+    return read_clean_csv(spark, f"{output_path}/clean")
+
+
 def cleaning_profile(entries: DataFrame, strategy: str = "global") -> DataFrame:
     """Missing-value percentage of every column before and after cleaning, side by side.
 
@@ -98,6 +115,8 @@ SELECT {_select_sql({m: f"coalesce({m}, (SELECT avg({m}) FROM entries))" for m i
 FROM ({FILL_COUNTRY_AND_MEDAL_SQL}) c
 """
 
+BUILD_CLEAN_DATASET_SQL = f"WITH entries AS ({DERIVE_COUNTRY_SQL}) {CLEAN_ENTRIES_SQL}"
+
 
 def _level_sql(source: str, keys: list[str]) -> str:
     cond = " AND ".join(f"{k} IS NOT NULL" for k in keys)
@@ -148,6 +167,8 @@ FROM b JOIN a ON a.column_name = b.column_name
 """
 
 __all__ = [
+    "BUILD_CLEAN_DATASET_SQL",
+    "build_clean_dataset",
     "CLEANING_PROFILE_SQL",
     "cleaning_profile",
     "CLEAN_ENTRIES_HIERARCHICAL_SQL",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import clean_country, is_medal, sorted_distinct
@@ -84,3 +84,34 @@ SELECT games, min(year) AS year, min(season) AS season,
        CAST(count_if(coalesce(medal IN ('Gold', 'Silver', 'Bronze'), false)) AS BIGINT) AS medals
 FROM entries GROUP BY games
 """
+
+
+def event_programme(entries: DataFrame) -> DataFrame:
+    """When each event was on the programme: one row per unbroken run of Games, with its first and last year.
+
+    Years without Games don't break a run. ``still_held`` marks runs that reach the season's last year.
+    """
+    held = entries.select("season", "sport", "event", "year").distinct()
+    games = held.select("season", "year").distinct()  # a row per Games
+    of_season = Window.partitionBy("season")
+    games = games.select("season", "year", F.row_number().over(of_season.orderBy("year")).alias("number"), F.max("year").over(of_season).alias("last"))
+    event = ["season", "sport", "event"]
+    # within a run the number of the Games and that of the event's own Games grow together
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*event).orderBy("year"))
+    runs = held.join(F.broadcast(games), ["season", "year"]).withColumn("run", run).groupBy(*event, "run", "last")
+    found = runs.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("games_held"))
+    return found.select(*event, "first_year", "last_year", "games_held", (F.col("last_year") == F.col("last")).alias("still_held"))
+
+
+EVENT_PROGRAMME_SQL = """
+WITH g AS (SELECT season, year, lag(year) OVER (PARTITION BY season ORDER BY year) AS before FROM (SELECT DISTINCT season, year FROM entries) t),
+h AS (SELECT DISTINCT season, sport, event, year FROM entries),
+starts AS (
+  SELECT h.*, before IS NULL OR before IS DISTINCT FROM lag(year) OVER (PARTITION BY season, sport, event ORDER BY year) AS fresh
+  FROM h JOIN g USING (season, year)
+),
+runs AS (SELECT *, count_if(fresh) OVER (PARTITION BY season, sport, event ORDER BY year) AS run FROM starts)
+SELECT season, sport, event, min(year) AS first_year, max(year) AS last_year, CAST(count(*) AS BIGINT) AS games_held,
+       max(year) = (SELECT max(year) FROM g WHERE g.season = runs.season) AS still_held
+FROM runs GROUP BY season, sport, event, run
+"""

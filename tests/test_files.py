@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from brute_result_files import judge
 from compare import assert_same_rows
-from podium.plans.cleaning import clean_entries, export_clean_csv
-from podium.schema import ENTRIES_SCHEMA, RESULT_LINES_SCHEMA
+from podium.plans.cleaning import build_clean_dataset, clean_entries, export_clean_csv
+from podium.schema import COMMITTEES_SCHEMA, ENTRIES_SCHEMA, RESULT_LINES_SCHEMA
 from podium.sources.csv import read_clean_csv, read_raw_csv, write_clean_csv
 from podium.sources.result_files import ingest_result_files, judge_lines, result_line_errors
 from podium.sources.tables import read_entries, read_result_lines
+from podium.sources.versioned import current_version
 from podium.workspace import work_dir
 
 
@@ -77,6 +78,24 @@ def test_raw_files_of_both_layouts_load_together(spark):
     assert [(r.athlete_id, r.country, r.city) for r in got] == [(1, "Åland", "X"), (2, None, "X")]
 
 
+def test_clean_dataset_from_raw_files(spark):
+    folder, output = tempfile.mkdtemp(prefix="podium-raw-"), tempfile.mkdtemp(prefix="podium-clean-")
+    headings = [h for h in HEADINGS if h != "Country"]
+    missing = {"Height": "", "Weight": "NA", "Medal": "NA", "NOC": "ZZZ", "Name": " Bo "}
+    _write_made_up_file(f"{folder}/a.csv", headings, [_made_up_person(1)], ",")
+    _write_made_up_file(f"{folder}/b.csv", headings[::-1], [_made_up_person(2) | missing], ",")
+    committees = spark.createDataFrame([("AAA", "Aland", None)], COMMITTEES_SCHEMA)
+    for _ in range(2):  # the second run replaces the first
+        one, two = build_clean_dataset(spark, folder, committees, output).orderBy("athlete_id").collect()
+    assert (one.country, one.height, one.weight, one.medal) == ("Aland", 170.0, 60.0, "Gold")
+    assert (two.name, two.country, two.height, two.weight, two.medal) == (" Bo ", "Singapore", 170.0, 60.0, "Participated")
+    profile = {r.column_name: (r.before_pct, r.after_pct) for r in spark.read.parquet(current_version(spark, f"{output}/profile")).collect()}
+    assert profile["height"] == profile["country"] == (50.0, 0.0) and profile["age"] == (0.0, 0.0)
+    _write_made_up_file(f"{folder}/c.csv", headings[1:], [], ",")
+    with pytest.raises(ValueError, match="c.csv has no column headed ID"):
+        build_clean_dataset(spark, folder, committees, output)
+
+
 def test_clean_csv_round_trip_keeps_awkward_text(spark):
     # Made-up names with separators, quotes, line breaks and non-ASCII letters.
     names = ['Ann "Ace" O\'Neil', "Bo; Jr", "Cy, II", "Dörte Ñúñez", "Line\nBreak", "", None]
