@@ -122,7 +122,8 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
 
     passed = rows.where("not base_failed")
     places = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own = F.when(F.col("n") >= MIN_DOCUMENTS, F.to_json(F.struct("lang", "source"))).otherwise(F.to_json(F.struct("lang")))
+    named = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    own = F.when(F.col("n") >= MIN_DOCUMENTS, named("lang", "source")).otherwise(named("lang"))
     places = places.select(F.col("lang").alias("l"), F.col("source").alias("s"), own.alias("place"))
     placed = rows.join(places, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").drop("l", "s")
     placed = placed.withColumns({name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in MEASURES.items()})
