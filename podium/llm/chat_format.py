@@ -17,6 +17,9 @@ Defined results: rows that are equal in all four columns are one turn, but all s
 number, as people repeat short answers; a null turn number comes last;
 rows without a conversation id are one conversation; a null text is an empty one. A row with a known role
 is a transcript only if its text begins with a name of that role; its first turn then has the role.
+
+A rendered turn is ``<|role|>``, the text and ``<|end|>``, each on lines of its own. What a speaker says can't
+forge a turn: each ``<|`` in it is written ``<\\|``, and each ``<\\|`` with one more backslash.
 """
 
 from __future__ import annotations
@@ -46,6 +49,8 @@ FIRST_NAME, SAME_NAME, OTHER_NAME, UNMARKED, PLAIN = range(3, 8)
 _MARKS = 8
 LOOKS = 20
 _SIZE = len(ROLES)
+#: Text that is decoded at once, in bytes.
+PARTITION_BYTES = 64 << 20
 #: Chance that a line with a marker begins no turn, that one without begins one in a text with markers, that a name's role is another,
 #: and that a name which stands for no role is the system's.
 STRAY = 0.001
@@ -275,7 +280,7 @@ def _decoded(model: Model, cuts: dict[int, tuple[int, int]]):
     return decode
 
 
-def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", partition_bytes: int = PARTITION_BYTES) -> DataFrame:
     """The turns of all conversations: ``conversation``, ``turn``, ``place`` (orders them all), ``role``, ``text`` and ``rendered``."""
     rows = rows.select(F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
     rows = rows.withColumn("copy", F.when(F.col("turn").isNull(), F.monotonically_increasing_id())).distinct()
@@ -283,7 +288,8 @@ def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col
     rows = rows.withColumn("version", F.xxhash64("role", "text"))
     described = rows.mapInArrow(_described, f"{kinds}, version bigint, copy bigint, speaker int, single boolean, lines array<int>, text string")
     order = [F.col("conversation").asc_nulls_last(), F.col("turn").asc_nulls_last(), F.col("version"), F.col("copy")]
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spread = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // partition_bytes))
     placed = described.repartitionByRange(spread, *order).sortWithinPartitions(*order)
     placed = saved(placed.withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "conversation-turns")
 
@@ -305,4 +311,5 @@ def canonical_turns(rows: DataFrame, conversation_col: str = "conv_id", turn_col
     scores = {r["block"]: r for r in by_block.applyInArrow(_edges(model), "block int, whole boolean, scores array<array<double>>").collect()}
     cuts = _cut_roles([b | {"whole": scores[b["block"]]["whole"], "scores": scores[b["block"]]["scores"]} for b in blocks])
     out = by_block.applyInArrow(_decoded(model, cuts), f"{kinds}, place bigint, text string, role string")
-    return out.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), F.trim("text"), F.lit("\n<|end|>\n")))
+    said = F.regexp_replace(F.trim("text"), r"<(\\*)\|", r"<$1\\|")
+    return out.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), said, F.lit("\n<|end|>\n")))
