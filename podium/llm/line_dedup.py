@@ -5,8 +5,9 @@ Two Bloom filters over all documents mark the keys seen once and those seen agai
 that the second filter marks are shuffled, as a digest and the ids of the documents of a batch
 that hold it, to confirm the repeat exactly and to choose the document that keeps the line.
 
-The filters have a fixed size. A corpus with more distinct lines than they can tell apart gives
-more suspects to confirm, never a different result.
+The filters have four bits or more for each line of the corpus, up to a size that every executor can hold
+(``MAX_FILTER_BITS``). Filters that are fuller than that let more lines through to be confirmed,
+at worst a digest of every line, but never change the result.
 
 Defined results: a null text stays null; a document without an id keeps its lines and doesn't
 count as a holder; rows with the same id are one document. Keys of fewer than ``min_chars`` code
@@ -28,10 +29,12 @@ from podium.llm.bytetext import CODE_POINT, NOT_SPACE, Texts, slices, texts_of
 from podium.llm.tables import saved, unused_name
 
 MIN_CHARS = 10
-#: Bits of each filter, as a power of two: 2**27 bits are 16 MiB, sent to every executor.
-FILTER_BITS = 27
-#: The filters are put together in parts of so many bits.
+#: The filters are put together in parts of so many bits, as a power of two.
 PART_BITS = 20
+#: The largest filter, as a power of two: 2**30 bits are 128 MiB in every Python worker.
+MAX_FILTER_BITS = 30
+#: Bits for each line. Of the lines that don't repeat, about one in 200 is then suspected.
+LINE_BITS = 4
 
 DEDUPLICATED = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
 
@@ -106,13 +109,20 @@ def _suspects(batches: Iterator[pa.RecordBatch], again: np.ndarray, min_chars: i
         yield pa.record_batch([pa.array(list(holders), pa.binary()), pa.array([g[0] for g in groups], own), pa.array([g[-1] for g in groups], own), pa.array(groups, pa.list_(own))], ["key", "first", "last", "ids"])
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, filter_bits: int = FILTER_BITS) -> DataFrame:
+def filter_size(lines: int) -> int:
+    """The bits of a filter for so many lines, as a power of two."""
+    return min(MAX_FILTER_BITS, max(PART_BITS, (LINE_BITS * lines - 1).bit_length()))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, filter_bits: int | None = None) -> DataFrame:
     """Per document that loses lines, its ``id`` and the digests of their keys as ``keys``."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    if filter_bits is None:
+        filter_bits = filter_size(docs.agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0)
     parts = docs.select("text").mapInArrow(lambda it: _seen(it, min_chars, filter_bits), "part bigint, once binary, twice binary")
-    again = np.zeros(1 << (filter_bits - 3), np.uint8)
     size = 1 << (PART_BITS - 3)
+    again = np.zeros(max(size, 1 << filter_bits >> 3), np.uint8)
     for part, bits in parts.repartition("part").mapInArrow(_merged, "part bigint, again binary").toLocalIterator():
         again[part * size : (part + 1) * size] = np.frombuffer(bits, np.uint8)
     shared = spark.sparkContext.broadcast(again)
@@ -139,7 +149,7 @@ def _without(text: pa.Array, keys: pa.Array) -> pa.Array:
 
 
 def with_deduplicated_lines(
-    docs: DataFrame, column: str, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, filter_bits: int = FILTER_BITS
+    docs: DataFrame, column: str, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, filter_bits: int | None = None
 ) -> DataFrame:
     """``docs`` with the new column ``column`` of type ``DEDUPLICATED``: each text without its repeated lines."""
     names = [unused_name(docs, x) for x in ("line_holder", "line_keys")]

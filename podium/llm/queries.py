@@ -112,9 +112,12 @@ def scored_documents(spark: SparkSession, base: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
-def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Per document, how many credentials of each common kind it holds, and where all of them stand."""
-    found = secret_scan.scanned(read_table(spark, base, "documents"), work_dir(spark, "secret-ledger"))
+def secrets_in_documents(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Per document, how many credentials of each common kind it holds, and where all of them stand.
+
+    Runs that name the same ``ledger`` folder scan only texts that are new to it.
+    """
+    found = secret_scan.scanned(read_table(spark, base, "documents"), ledger or work_dir(spark, "secret-ledger"))
     kinds = ["assign", "access", "hex"]
     count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")

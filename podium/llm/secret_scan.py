@@ -13,6 +13,7 @@ Defined results: a null text is an empty one. Rows may repeat, and may have no i
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -47,12 +48,16 @@ RULES = (
     Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hints=("private key-----",)),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", hints=("eyj",)),
 )
-RULES_VERSION = "1"
 
 FINDINGS = "array<struct<kind:string,start:bigint,end:bigint>>"
 _LEDGER = f"blob binary, rules string, findings {FINDINGS}"
 
 
+def version_of(rules: tuple[Rule, ...]) -> str:
+    """A name for these rules that changes with any of them."""
+    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+
+
 def findings(text: str, rules: tuple[Rule, ...] = RULES) -> list[dict]:
     """The spans in a text by start, in code points, each with its kind."""
     low, out = text.lower(), []
@@ -74,11 +79,9 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], _LEDGER)
 
 
-def scanned(
-    docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES, version: str = RULES_VERSION
-) -> DataFrame:
+def scanned(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per row of ``docs``: ``id``, ``blob`` and ``findings``. New blobs are added to the table at ``ledger``."""
-    spark = docs.sparkSession
+    spark, version = docs.sparkSession, version_of(rules)
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
     holders = saved(rows.select("id", "blob"), "blob-holders")
