@@ -21,6 +21,7 @@ from podium.plans import (
     medals,
     participation,
     physique,
+    preview,
     programme,
     quality,
     revisions,
@@ -364,6 +365,11 @@ def refresh_entries(spark: SparkSession, base: str, output: str | None = None) -
     return replaced(new, f"{root}/entries")
 
 
+def preview_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """How the leaderboards would move with all deliveries and medal decisions; works on a copy and replaces nothing."""
+    return preview.leaderboard_moves(_entries(spark, base), refresh_entries(spark, base))
+
+
 # Approximate reports
 def approx_participation_trend(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_participation_trend(_entries(spark, base))

@@ -8,6 +8,8 @@ import pytest
 
 from podium import jobs, suite
 from podium.plans.deliveries import delivery_conflicts, refresh_entries
+from podium.plans import medals
+from podium.plans.preview import leaderboard_moves
 from podium.schema import COMMITTEES_SCHEMA, ENTRIES_SCHEMA, MEDAL_REVISIONS_SCHEMA, RESULT_LINES_SCHEMA
 from podium.sources.result_files import ingest_result_files, judge_lines
 
@@ -62,3 +64,22 @@ def test_published_reports_have_the_rows_of_the_reports(spark, sf0001):
     assert len(got) == sum(map(len, suite.REPORTS.values()))
     assert got["medal_table"] == jobs.medal_table(spark, sf0001).count()
     assert got["tall_swimmers"] > 0 and got["tall_swimmers_share"] == 1
+
+
+def test_leaderboard_moves(tables):
+    entries, committees, lines, decisions = tables
+    after = refresh_entries(entries, committees, judge_lines(lines), decisions)
+    moves = {(r.board, r.name): tuple(r)[2:] for r in leaderboard_moves(entries, after).collect()}
+    assert moves["top_gold", "N2"] == (1, 1, None, None)  # now bronze
+    assert moves["top_gold", "N1"] == (None, None, 1, 2)  # both of its rows
+    assert moves["top_medalists", "N3"] == (1, 2, 3, 1)
+    assert moves["longest_careers", "N4"] == (None, None, 4, 1)
+    assert moves["medal_extremes", "Peru"] == (1, 3, 1, 4)
+
+
+def test_preview_agrees_with_the_reports(spark, sf0001):
+    before, after = jobs.top_medalists(spark, sf0001).collect(), medals.top_medalists(jobs.refresh_entries(spark, sf0001)).collect()
+    listed = lambda rows: {r.name: (i, r.total) for i, r in enumerate(sorted(rows, key=lambda r: (-r.total, r.name)), 1)}
+    old, new = listed(before), listed(after)
+    got = {r.name: tuple(r)[2:] for r in jobs.preview_refresh(spark, sf0001).where("board = 'top_medalists'").collect()}
+    assert got == {name: old.get(name, (None, None)) + new.get(name, (None, None)) for name in old | new}
