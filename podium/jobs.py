@@ -17,9 +17,11 @@ from podium.plans import (
     athletes,
     cleaning,
     deliveries,
+    fill_comparison,
     imputation,
     medals,
     participation,
+    persons,
     physique,
     preview,
     programme,
@@ -388,7 +390,15 @@ def learned_physique_fill(spark: SparkSession, base: str) -> DataFrame:
     return imputation.learned_physique_fill(_entries(spark, base))
 
 
+def compare_fill_methods(spark: SparkSession, base: str) -> DataFrame:
+    return fill_comparison.compare_fill_methods(_entries(spark, base))
+
+
 # Careers and leaderboards
+def link_athletes(spark: SparkSession, base: str) -> DataFrame:
+    return persons.link_athletes(_entries(spark, base))
+
+
 def athlete_medal_timeline(spark: SparkSession, base: str) -> DataFrame:
     return athletes.athlete_medal_timeline(_entries(spark, base))
 

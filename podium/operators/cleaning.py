@@ -74,7 +74,7 @@ def fill_global_mean(df: DataFrame, cols: Sequence[str] = tuple(MEASURES)) -> Da
     return df.withColumns({c: F.coalesce(F.col(c), df.select(F.avg(c)).scalar()) for c in cols})
 
 
-def _sums(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+def group_sums(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     """Sum, observed and missing values of each column, from rows or from the sums of smaller groups."""
     if f"{cols[0]}__s" in df.columns:
         return [F.sum(f"{c}{part}").alias(f"{c}{part}") for c in cols for part in ("__s", "__n", "__m")]
@@ -89,7 +89,8 @@ def _sums(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     ]
 
 
-def _mean(c: str) -> Column:
+def mean_of_sums(c: str) -> Column:
+    """The mean of a column from its ``group_sums``; null without observed values."""
     return F.try_divide(F.col(f"{c}__s"), F.col(f"{c}__n").cast("double"))
 
 
@@ -100,9 +101,9 @@ def _rolled_up(summary: DataFrame, cols: Sequence[str], levels: Sequence[tuple[s
     """
     fills = []
     for level in levels:
-        groups = summary.groupBy(*level).agg(*_sums(summary, cols))
+        groups = summary.groupBy(*level).agg(*group_sums(summary, cols))
         for c in cols:
-            fill = F.when((F.col(f"{c}__m") > 0) & (F.col(f"{c}__n") > 0), F.bround(_mean(c), 0))
+            fill = F.when((F.col(f"{c}__m") > 0) & (F.col(f"{c}__n") > 0), F.bround(mean_of_sums(c), 0))
             for key in level:
                 fill = F.when(F.col(key).isNotNull(), fill)
             groups = groups.withColumn(f"{c}__fill", fill)
@@ -121,6 +122,23 @@ def _rolled_up(summary: DataFrame, cols: Sequence[str], levels: Sequence[tuple[s
     return fills, summary
 
 
+def with_group_fills(
+    df: DataFrame, summary: DataFrame, cols: Sequence[str], levels: Sequence[tuple[str, ...]]
+) -> tuple[DataFrame, DataFrame]:
+    """``df`` with the fill value of each column as ``<column>__fill``, and the sums that remain after the last level.
+
+    ``summary`` holds the ``group_sums`` of each finest group; the first level with a value fills.
+    """
+    keys = list(levels[0])
+    fills, rest = _rolled_up(summary, cols, levels)
+    found = summary.select(*keys)
+    for number, (level, values) in enumerate(zip(levels, fills)):
+        found = found.join(values.withColumnsRenamed({f"{c}__fill": f"{c}__{number}" for c in cols}), list(level), "left")
+    value = lambda c: F.coalesce(*(F.col(f"{c}__{number}") for number in range(len(levels))))
+    found = found.select(*(F.col(k).alias(f"__k_{k}") for k in keys), *(value(c).alias(f"{c}__fill") for c in cols))
+    return df.join(found, [df[k].eqNullSafe(found[f"__k_{k}"]) for k in keys], "left"), rest
+
+
 def fill_hierarchical_mean(
     df: DataFrame,
     cols: Sequence[str] = ("height", "weight"),
@@ -140,16 +158,9 @@ def fill_hierarchical_mean(
     """
     keys = list(levels[0])
     every = [*cols, *mean_only]
-    summary = replaced(df.groupBy(*keys).agg(*_sums(df, every)), work_dir(df.sparkSession, "group-sums"))
-    fills, rest = _rolled_up(summary, cols, levels)
-    found = summary.select(*keys)
-    for number, (level, values) in enumerate(zip(levels, fills)):
-        found = found.join(values.withColumnsRenamed({f"{c}__fill": f"{c}__{number}" for c in cols}), list(level), "left")
-    value = lambda c: F.coalesce(*(F.col(f"{c}__{number}") for number in range(len(levels))))
-    found = found.select(*(F.col(k).alias(f"__k_{k}") for k in keys), *(value(c).alias(f"{c}__fill") for c in cols))
-
-    joined = df.join(found, [df[k].eqNullSafe(found[f"__k_{k}"]) for k in keys], "left")
-    overall = lambda sums, c: sums.agg(*_sums(sums, [c])).select(_mean(c)).scalar()
+    summary = replaced(df.groupBy(*keys).agg(*group_sums(df, every)), work_dir(df.sparkSession, "group-sums"))
+    joined, rest = with_group_fills(df, summary, cols, levels)
+    overall = lambda sums, c: sums.agg(*group_sums(sums, [c])).select(mean_of_sums(c)).scalar()
     out = {c: F.coalesce(F.col(c), F.col(f"{c}__fill"), *([overall(rest, c)] if global_fallback else [])) for c in cols}
     out |= {c: F.coalesce(F.col(c), overall(summary, c)) for c in mean_only}
     return joined.withColumns(out).select(*df.columns)
