@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from podium.llm import decontamination, line_dedup, quality_rules, sentencepiece_codec, simhash
 from podium.llm.queries import vocabulary_path
-from podium.llm.tables import read_table, saved, unused_name
+from podium.llm.tables import read_table, unused_name
+from podium.workspace import saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

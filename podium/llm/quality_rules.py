@@ -30,8 +30,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tables import joined_to_groups, saved, unused_name
+from podium.llm.tables import joined_to_groups, unused_name
 from podium.llm.text_statistics import NAMES, text_counts
+from podium.workspace import saved
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.sources.tables import table_path
-from podium.workspace import work_dir
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -14,18 +13,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a new folder under the shared checkpoint folder, and read from there.
-
-    Later steps read the files instead of running the steps before them again, also after an
-    executor is lost.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

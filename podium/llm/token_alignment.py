@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm.bytetext import slices, texts_of
-from podium.llm.tables import joined_to_groups, saved
+from podium.llm.tables import joined_to_groups
+from podium.workspace import saved
 
 #: Pairs of ids whose counts go to every executor, at 16 bytes each.
 FREQUENT_PAIRS = 1 << 19

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.llm.tables import joined_to_groups, saved
+from podium.llm.tables import joined_to_groups
+from podium.workspace import saved
 
 PARTS = 16
 ENTRIES = 64
