@@ -141,14 +141,14 @@ def athlete_first_rows(entries: DataFrame) -> DataFrame:
     """One row per athlete: the earliest entry, chosen deterministically.
 
     The row with the earliest year, then smallest games, event, sport, height and weight,
-    then smallest remaining columns in table order, all with nulls last. ``min_by`` is a
-    partially aggregated function, so each task keeps one candidate row per athlete and a
-    prolific athlete never forces a sort of all its rows in one task.
+    then smallest remaining columns in table order, all with nulls last. Spark sorts
+    rows by athlete to aggregate whole rows, so they are shuffled first: each task then sorts a
+    small part of the table and not all that it reads.
     """
     first = ["year", "games", "event", "sport", "height", "weight"]
     rest = [c for c in ENTRY_COLUMNS if c not in first]
     key = _nulls_last_key(*first, *rest)
-    picked = entries.groupBy("athlete_id").agg(F.min_by(F.struct(*ENTRY_COLUMNS), key).alias("r"))
+    picked = entries.repartition("athlete_id").groupBy("athlete_id").agg(F.min_by(F.struct(*ENTRY_COLUMNS), key).alias("r"))
     return picked.select("r.*")
 
 
