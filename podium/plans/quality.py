@@ -1,8 +1,8 @@
 """Data-quality reports on the entry table: repeats, namesake-free identity checks and lookups.
 
 Row-level repeats are found with one aggregation over all 16 columns (grouping treats
-nulls as equal), which Spark runs with map-side partial counts; a row repeated a million
-times is one partial counter per task, not a million shuffled rows.
+nulls as equal). Few rows repeat, so counting before the shuffle would hold nearly every row
+that a task reads in its memory. The rows are shuffled first, and each task counts a small part.
 """
 
 from __future__ import annotations
@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from podium.schema import ENTRY_COLUMNS
 
 
+def _row_counts(entries: DataFrame, name: str) -> DataFrame:
+    """The different entry rows, with the number of times each occurs as ``name``."""
+    return entries.repartition(*ENTRY_COLUMNS).groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias(name))
+
+
 def repeated_rows(entries: DataFrame) -> DataFrame:
     """Entry rows that occur more than once, with ``copies``, the number of times each occurs."""
-    counts = entries.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counts = _row_counts(entries, "copies")
     return counts.where(F.col("copies") >= 2)
 
 
@@ -26,7 +31,7 @@ SELECT *, CAST(count(*) AS BIGINT) AS copies FROM entries GROUP BY ALL HAVING co
 
 def drop_repeated(entries: DataFrame) -> DataFrame:
     """Rows that occur exactly once; a row occurring two or more times is dropped with all its copies."""
-    counts = entries.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    counts = _row_counts(entries, "__copies")
     return counts.where(F.col("__copies") == 1).select(*ENTRY_COLUMNS)
 
 
