@@ -82,7 +82,7 @@ def test_reports_with_a_shared_table_do_not_read_the_entries(spark, sf0001):
     assert len(shared) == 16 and not any(n for (number, _), n in reads.items() if number in shared)
 
 
-@pytest.mark.parametrize("job", [jobs.athlete_first_rows, jobs.repeated_rows], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [jobs.athlete_first_rows, jobs.repeated_rows, jobs.drop_repeated], ids=lambda f: f.__name__)
 def test_rows_are_shuffled_before_they_are_grouped(spark, sf0001, job):
     plan = plan_text(job(spark, sf0001)).split("== Physical Plan ==")[1]
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
