@@ -8,6 +8,7 @@ import re
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from brute_result_files import judge
 from compare import assert_same_rows
 from podium.plans.cleaning import build_clean_dataset, clean_entries, export_clean_csv
 from podium.schema import COMMITTEES_SCHEMA, ENTRIES_SCHEMA, RESULT_LINES_SCHEMA
-from podium.sources.csv import read_clean_csv, read_raw_csv, write_clean_csv
+from podium.sources.csv import _first_lines, read_clean_csv, read_raw_csv, write_clean_csv
 from podium.sources.result_files import ingest_result_files, judge_lines, result_line_errors
 from podium.sources.tables import read_entries, read_result_lines
 from podium.sources.versioned import current_version
@@ -30,6 +31,14 @@ def test_raw_csv_dialect(spark):
     assert [tuple(r) for r in got] == [(1, 'Ada "Ace" Lane', None), (2, "Bo; Jr", 9.0), (3, "Cy, II", 10.0)]
 
 
+def test_first_lines_are_found_without_holding_the_others():
+    batch = lambda *rows: pa.RecordBatch.from_pylist([{"head": head, "file": file} for head, file in rows])
+    batches = iter([batch(("ID", "a"), ("1", "a")), batch(("2", "a"), ("NOC", "b"), ("ALA", "b"), ("Name", "c"))])
+    found = _first_lines(batches)
+    assert next(found)["head"].to_pylist() == ["ID"]
+    assert [head for part in found for head in part["head"].to_pylist()] == ["NOC", "Name"]
+
+
 HEADINGS = "ID;Name;Sex;Age;Height;Weight;Team;NOC;Country;Games;Year;Season;City;Sport;Event;Medal".split(";")
 
 
