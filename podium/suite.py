@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,8 @@ REPORTS: dict[int, list[tuple[str, Report]]] = {
     23: [("winter_diversity", programme.winter_diversity)],
 }
 
+#: Reports written at the same time. Most end in a few small tasks, during which others use the free cores.
+REPORTS_AT_ONCE = 4
 
 # Smaller tables with all that several reports need: which rows, and which reports read them in place of the entries.
 SHARED: dict[str, tuple[Report, set[int]]] = {
@@ -110,10 +114,13 @@ def publish_reports(spark: SparkSession, base: str, output: str | None = None) -
     """Clean the entries once, save them, and write each report over the saved table; lists the reports with their rows."""
     root = output or work_dir(spark, "published")
     clean = replaced(cleaning.clean_entries(read_entries(spark, base)), f"{root}/clean_entries")
-    published = []
-    for n, name, df in report_tables(clean):
-        rows = replaced(df, f"{root}/{n:02d}_{name}").count()
-        published.append((n, name, rows))
+
+    def write(report: tuple[int, str, DataFrame]) -> tuple[int, str, int]:
+        n, name, df = report
+        return n, name, replaced(df, f"{root}/{n:02d}_{name}").count()
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        published = list(pool.map(inheritable_thread_target(spark)(write), report_tables(clean)))
     return spark.createDataFrame(published, "number int, report string, rows bigint")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from compare import assert_same_rows
 from podium import suite
 from podium.plans.cleaning import clean_entries
@@ -30,3 +32,16 @@ def test_shared_tables_change_no_report(spark, odd):
     for number, name, df in suite.report_tables(clean):
         alone = dict(suite.REPORTS[number])[name](clean)
         assert_same_rows(df.toPandas(), alone.toPandas(), name)
+
+
+def test_reports_are_published_side_by_side(spark, sf0001, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def written(df, root):
+        if not root.endswith("clean_entries"):
+            both.wait()
+        return replaced(df, root)
+
+    monkeypatch.setattr(suite, "replaced", written)
+    monkeypatch.setattr(suite, "report_tables", lambda clean: [(1, "one", clean.limit(1)), (2, "two", clean.limit(2))])
+    assert [tuple(row) for row in suite.publish_reports(spark, sf0001).collect()] == [(1, "one", 1), (2, "two", 2)]
